@@ -73,3 +73,31 @@ def city_key(city: str | Column) -> Column:
     not to every row.
     """
     return _city_key_udf(_col(city))
+
+
+def review_instant_utc(date: str | Column) -> Column:
+    """A review date as an instant, reading its wall-clock time as UTC.
+
+    Independent of the session time zone: the parts are taken apart with
+    regular expressions and assembled with ``try_make_timestamp(..., 'UTC')``;
+    an unknown spelling or an impossible date gives null.
+    """
+    d = _col(date)
+    full = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+    iso = r"^(\d{4})-(\d{2})-(\d{2})$"
+    dmy = r"^(\d{2})/(\d{2})/(\d{4})$"
+
+    def part(pattern: str, i: int) -> Column:
+        return F.regexp_extract(d, pattern, i).cast("int")
+
+    zero = F.lit(0)
+    utc = F.lit("UTC")
+    return (
+        F.when(d.rlike(full), F.try_make_timestamp(
+            part(full, 1), part(full, 2), part(full, 3), part(full, 4), part(full, 5),
+            part(full, 6).cast("decimal(16,6)"), utc))
+        .when(d.rlike(iso), F.try_make_timestamp(
+            part(iso, 1), part(iso, 2), part(iso, 3), zero, zero, zero.cast("decimal(16,6)"), utc))
+        .when(d.rlike(dmy), F.try_make_timestamp(
+            part(dmy, 3), part(dmy, 2), part(dmy, 1), zero, zero, zero.cast("decimal(16,6)"), utc))
+    )

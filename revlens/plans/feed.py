@@ -40,7 +40,7 @@ def city_ratings_after_feed_from_tables(spark: SparkSession, root: str) -> DataF
 
 # ---------------------------------------------------------------- reference SQL
 
-_CLASSIFIED = r"""
+FEED_CLASSIFIED_SQL = r"""
 checked AS (
   SELECT line_id, batch_id, loaded_at,
          regexp_matches(line, '^\s*$') AS blank,
@@ -75,12 +75,12 @@ classified AS (
   FROM typed)"""
 
 QUARANTINE_REVIEW_FEED_SQL = f"""
-WITH {_CLASSIFIED}
+WITH {FEED_CLASSIFIED_SQL}
 SELECT line_id, batch_id, loaded_at, reason FROM classified WHERE reason IS NOT NULL
 """
 
 _MERGED = f"""
-{_CLASSIFIED},
+{FEED_CLASSIFIED_SQL},
 valid AS (
   SELECT line ->> '$.review_id' AS review_id, line ->> '$.user_id' AS user_id,
          line ->> '$.business_id' AS business_id, (line ->> '$.stars')::DOUBLE AS stars,
