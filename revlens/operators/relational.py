@@ -120,3 +120,28 @@ def fold_top_list(key: str, measure: str = "n") -> Column:
         F.collect_list(F.struct((-F.col(measure)).alias("neg"), F.col(key).alias("id")))
     )
     return F.transform(pairs, lambda s: F.struct(s["id"].alias("id"), (-s["neg"]).alias("n")))
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], n_partitions: int | None = None, rank_col: str = "rank") -> DataFrame:
+    """Dense 1-based positions of all rows in a total order, without one task
+    seeing every row.
+
+    Rows are range-partitioned on the order, numbered within their
+    partition, and shifted by the row counts of the partitions before them
+    (a table with one row per partition).
+    """
+    n = n_partitions or df.sparkSession.sparkContext.defaultParallelism
+    placed = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    local = placed.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
+    )
+    sizes = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_pid",
+        (F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+    )
+    return (
+        local.join(F.broadcast(offsets), "_pid")
+        .withColumn(rank_col, F.coalesce("_offset", F.lit(0)) + F.col("_local"))
+        .drop("_pid", "_local", "_offset")
+    )
