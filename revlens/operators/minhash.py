@@ -65,16 +65,18 @@ def member_sets(edges: DataFrame) -> DataFrame:
 def minhash_signatures(
     hashed: DataFrame, num_hashes: int = NUM_HASHES, seed: int = SEED
 ) -> DataFrame:
-    """``(business_id, signature ARRAY<BIGINT>)`` with ``num_hashes`` minima."""
-    x = F.col("member_hash")
+    """``(business_id, signature ARRAY<BIGINT>)`` with ``num_hashes`` minima.
+
+    The hash functions are literal SQL expressions (one per function), so
+    building the plan costs one call per function instead of one per node.
+    """
     mins = [
-        F.min(F.pmod(F.lit(a) * x + F.lit(b), F.lit(HASH_PRIME))).alias(f"h{i}")
+        F.expr(f"min(pmod({a} * member_hash + {b}, {HASH_PRIME})) AS h{i}")
         for i, (a, b) in enumerate(hash_coefficients(num_hashes, seed))
     ]
     per_business = hashed.groupBy("business_id").agg(*mins)
-    return per_business.select(
-        "business_id", F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("signature")
-    )
+    columns = ", ".join(f"h{i}" for i in range(num_hashes))
+    return per_business.select("business_id", F.expr(f"array({columns}) AS signature"))
 
 
 def lsh_bands(signatures: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:

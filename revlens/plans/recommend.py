@@ -32,6 +32,7 @@ from revlens.operators.relational import global_rank, top_k_per_group
 from revlens.operators.setsim import all_pairs_at_least
 from revlens.plans.common import ratings_table
 from revlens.plans.similarity import load_ratings
+from revlens.session import reliable_checkpoint
 
 LAMBDA = 3.0
 ROUNDS = 3
@@ -101,17 +102,21 @@ def fit_bias_model(train: DataFrame, lam: float = LAMBDA, rounds: int = ROUNDS)
     resid = train.select("user_id", "business_id", (F.col("stars") - mu).alias("r"))
     users = None
     businesses = None
-    for _ in range(rounds):
+    for step in range(rounds):
         with_u = resid if users is None else resid.join(users, "user_id", "left")
         bu = F.lit(0.0) if users is None else F.coalesce("b_user", F.lit(0.0))
         businesses = with_u.groupBy("business_id").agg(
             (F.sum(F.col("r") - bu) / (F.count(F.lit(1)) + lam)).alias("b_business")
         )
+        if step == rounds - 1:
+            businesses = reliable_checkpoint(businesses)
         with_b = resid.join(businesses, "business_id", "left")
         users = with_b.groupBy("user_id").agg(
             (F.sum(F.col("r") - F.coalesce("b_business", F.lit(0.0))) / (F.count(F.lit(1)) + lam)).alias("b_user")
         )
-    return BiasModel(mu_df, users, businesses)
+    # The fitted offsets are small next to the ratings; materialising them
+    # keeps every later use from replaying the alternating rounds.
+    return BiasModel(mu_df, reliable_checkpoint(users), businesses)
 
 
 def rating_model(ratings: DataFrame, model_path: str | None = None) -> DataFrame:
