@@ -43,6 +43,12 @@ def jaccard_scores(
 ) -> DataFrame:
     """Exact ``similarity`` for every pair of ``(business_id_1, business_id_2)``.
 
+    Each pair is expanded over the raters of its smaller business and every
+    expanded row probes the larger business's edges on (business, user), a
+    fine-grained join key; counting the hits per pair gives the
+    intersection.  Every business of a pair has at least one rater, so pairs
+    without common raters keep a count of 0 and the pairs are read once.
+
     With ``threshold`` set, pairs whose set sizes rule out reaching it are
     dropped before any edge is touched, and only pairs at or above it are
     returned.  Without it, every pair is scored, 0 included.
@@ -50,34 +56,27 @@ def jaccard_scores(
     sized = _with_sizes(pairs, set_sizes(edges))
     if threshold is not None:
         sized = sized.filter(_length_compatible(threshold))
+    first_is_small = F.col("n_1") <= F.col("n_2")
     oriented = sized.select(
         "business_id_1",
         "business_id_2",
         "n_1",
         "n_2",
-        F.when(F.col("n_1") <= F.col("n_2"), F.col("business_id_1"))
-        .otherwise(F.col("business_id_2"))
-        .alias("small"),
-        F.when(F.col("n_1") <= F.col("n_2"), F.col("business_id_2"))
-        .otherwise(F.col("business_id_1"))
-        .alias("large"),
+        F.when(first_is_small, F.col("business_id_1")).otherwise(F.col("business_id_2")).alias("small"),
+        F.when(first_is_small, F.col("business_id_2")).otherwise(F.col("business_id_1")).alias("large"),
     )
     small_edges = edges.select(F.col("business_id").alias("small"), "user_id")
-    large_edges = edges.select(F.col("business_id").alias("large"), "user_id")
-    common = (
-        oriented.select("small", "large")
-        .join(small_edges, "small")
-        .join(large_edges, ["large", "user_id"], "left_semi")
-        .groupBy("small", "large")
-        .agg(F.count(F.lit(1)).alias("n_common"))
+    large_edges = edges.select(F.col("business_id").alias("large"), "user_id", F.lit(1).alias("hit"))
+    counted = (
+        oriented.join(small_edges, "small")
+        .join(large_edges, ["large", "user_id"], "left")
+        .groupBy("business_id_1", "business_id_2", "n_1", "n_2")
+        .agg(F.count("hit").alias("n_common"))
     )
-    scored = oriented.join(common, ["small", "large"], "left").select(
+    scored = counted.select(
         "business_id_1",
         "business_id_2",
-        (
-            F.coalesce("n_common", F.lit(0))
-            / (F.col("n_1") + F.col("n_2") - F.coalesce("n_common", F.lit(0)))
-        ).alias("similarity"),
+        (F.col("n_common") / (F.col("n_1") + F.col("n_2") - F.col("n_common"))).alias("similarity"),
     )
     if threshold is not None:
         scored = scored.filter(F.col("similarity") >= F.lit(threshold))
