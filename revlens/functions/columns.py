@@ -7,8 +7,6 @@ which Spark lacks and which runs as an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,15 +52,18 @@ def md5_prefix_int(c: str | Column) -> Column:
     return F.conv(F.substring(F.md5(_col(c)), 1, 8), 16, 10).cast("bigint")
 
 
-def _city_key_value(v):
-    if not isinstance(v, str):
-        return None
-    return unicodedata.normalize("NFC", v).strip().lower()
+def _make_city_key_udf():
+    """Build the pandas UDF as a closure, so it is shipped to Python workers
+    by value and runs even where this package is not installed."""
+    import unicodedata as ud
+
+    def city_keys(s: pd.Series) -> pd.Series:
+        return s.map(lambda v: ud.normalize("NFC", v).strip().lower() if isinstance(v, str) else None)
+
+    return F.pandas_udf(city_keys, T.StringType())
 
 
-@F.pandas_udf(T.StringType())
-def _city_key_udf(s: pd.Series) -> pd.Series:
-    return s.map(_city_key_value)
+_city_key_udf = _make_city_key_udf()
 
 
 def city_key(city: str | Column) -> Column:

@@ -23,6 +23,17 @@ def prefix_partition(key: str | Column, n: int) -> Column:
     return F.pmod(F.ascii(c), F.lit(n)).cast("int")
 
 
+def hash_partition(key: str | Column, n: int) -> Column:
+    """Partition that ``repartition(n, key)`` sends a row to.
+
+    Spark's hash partitioning is ``pmod(murmur3_hash(key), n)`` with the
+    same seed as ``hash()``, so the placement can be computed per row
+    without moving it.
+    """
+    c = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.hash(c), F.lit(n)).cast("int")
+
+
 def repartition_by_key(df: DataFrame, n: int, key: str) -> DataFrame:
     """Hash-partition rows into ``n`` partitions on the whole key."""
     return df.repartition(n, key)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators.layout import (
+    hash_partition,
     partition_profile,
     prefix_partition_profile,
     profile_as_array,
@@ -33,7 +34,9 @@ def compare_layouts(reviews: DataFrame, n: int = DEFAULT_PARTITIONS, key: str =
     count and rows per partition in partition order, zeros included."""
     rows = reviews.select(key)
     default = _layout_row(partition_profile(rows), "default")
-    customized = _layout_row(partition_profile(repartition_by_prefix(rows, n, key), n), "customized")
+    # The placement rule gives every row's partition, so the customized
+    # profile is counted where the rows are, without shuffling them.
+    customized = _layout_row(prefix_partition_profile(rows, n, key), "customized")
     return default.unionByName(customized)
 
 
@@ -48,10 +51,17 @@ def prefix_layout_profile(reviews: DataFrame, n: int = DEFAULT_PARTITIONS) -> Da
 
 
 def business_placement(reviews: DataFrame, n: int = DEFAULT_PARTITIONS) -> DataFrame:
-    """Hash-place rows by the whole business id; where each business landed.
+    """Where each business lands when rows are hash-placed on the whole business id.
 
-    The grouping reuses the hash layout, so the plan has a single exchange.
+    The partition comes from the hash-partitioning rule itself, so only the
+    per-business counts are shuffled, never the rows.
     """
+    counts = reviews.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.select("business_id", hash_partition("business_id", n).alias("partition_id"), "n_rows")
+
+
+def placed_business_layout(reviews: DataFrame, n: int = DEFAULT_PARTITIONS) -> DataFrame:
+    """The same report read off an actual ``repartition(n, business_id)``."""
     placed = repartition_by_key(reviews.select("business_id"), n, "business_id")
     tagged = placed.select("business_id", F.spark_partition_id().alias("partition_id"))
     return tagged.groupBy("business_id", "partition_id").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -38,6 +38,7 @@ LAMBDA = 3.0
 ROUNDS = 3
 HOLDOUT_BUCKETS = 5  # one bucket of five, about 20 % of pairs, is held out
 TOP_N = 5
+HOT_POSITIONS = 10_000  # rows of the broadcast slice of the business ranking
 SIMILARITY_THRESHOLD = 0.5
 
 
@@ -174,7 +175,7 @@ def item_similarity_predictions(ratings: DataFrame) -> DataFrame:
     return neighbourhood_predictions(pairs, model, similar_neighbours(ratings))
 
 
-def recommend_businesses(ratings: DataFrame, n: int = TOP_N) -> DataFrame:
+def recommend_businesses(ratings: DataFrame, n: int = TOP_N, hot_positions: int = HOT_POSITIONS) -> DataFrame:
     """For every user, the ``n`` unrated businesses with the highest predicted rating:
     user_id, rank, business_id, prediction."""
     pairs = rating_pairs(ratings)
@@ -190,7 +191,17 @@ def recommend_businesses(ratings: DataFrame, n: int = TOP_N) -> DataFrame:
     chosen = top_k_per_group(
         open_positions.withColumn("neg", -F.col("position")), ["user_id"], "neg", "position", n
     ).select("user_id", "rank", "position")
-    recs = chosen.join(ranked.select("business_id", "position"), "position")
+    # Nearly every user's first candidates are the first positions, so the
+    # position key is hot.  Positions up to ``hot_positions`` join a broadcast
+    # slice whose size is bounded by that constant; the rest is a plain join.
+    lookup = ranked.select("business_id", "position")
+    head = chosen.filter(F.col("position") <= hot_positions).join(
+        F.broadcast(lookup.filter(F.col("position") <= hot_positions)), "position"
+    )
+    tail = chosen.filter(F.col("position") > hot_positions).join(
+        lookup.filter(F.col("position") > hot_positions), "position"
+    )
+    recs = head.unionByName(tail)
     scored = model.predict(recs.select("user_id", "business_id", "rank"))
     return scored.select("user_id", F.col("rank").cast("int").alias("rank"), "business_id", "prediction")
 

@@ -51,3 +51,18 @@ def test_empty_key_goes_to_partition_zero(spark):
     df = spark.createDataFrame([("",), ("A",), ("a",)], "business_id string")
     prof = dict(spark_rows(L.prefix_layout_profile(df, 4)))
     assert prof == {0: 1, 1: 2, 2: 0, 3: 0}
+
+
+def test_hash_placement_equals_actual_repartition(spark, sf01, odd):
+    for root in (sf01, odd):
+        reviews = reviews_table(spark, root)
+        computed = sorted(spark_rows(L.business_placement(reviews)), key=repr)
+        actual = sorted(spark_rows(L.placed_business_layout(reviews)), key=repr)
+        assert computed == actual
+
+
+def test_customized_profile_equals_actual_layout(spark, sf01):
+    reviews = reviews_table(spark, sf01)
+    row = [r for r in L.compare_layouts(reviews).collect() if r["layout"] == "customized"][0]
+    actual = [n for _, n in spark_rows(partition_profile(repartition_by_prefix(reviews, 40, "business_id"), 40))]
+    assert list(row["n_items"]) == actual

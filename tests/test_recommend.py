@@ -45,10 +45,11 @@ def test_global_rank_is_dense_and_ordered(spark):
     assert all(r["rank"] == 1000 - r["v"] for r in rows)
 
 
-def test_recommendations_equal_brute_force(spark, sf01):
+@pytest.mark.parametrize("hot", [R.HOT_POSITIONS, 3])
+def test_recommendations_equal_brute_force(spark, sf01, hot):
     ratings = ratings_table(spark, sf01)
     got = {}
-    for r in R.recommend_businesses(ratings).collect():
+    for r in R.recommend_businesses(ratings, hot_positions=hot).collect():
         got.setdefault(r["user_id"], []).append((r["rank"], r["business_id"]))
     pairs = R.rating_pairs(ratings)
     model = R.fit_bias_model(pairs)
