@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import feed as feed_ops
-from revlens.operators.relational import measure_desc_key_asc, require_fields
+from revlens.operators.relational import measure_desc_key_asc, project_required
 from revlens.plans.cities import city_ratings
 from revlens.plans.layouts import compare_layouts, top_businesses_by_layout
 from revlens.plans.quality import dedupe_reviews
@@ -27,7 +27,7 @@ from revlens.streaming.changelog import committed_epochs, epoch_path
 
 def review_summary_job(spark: SparkSession, reviews_path: str, report_path: str, year: int = 2018, k: int = 10) -> None:
     """One JSON object: counts and the top-k users and businesses as [id, count] lists."""
-    reviews = require_fields(scan_reviews(spark, reviews_path), REQUIRED_REVIEW_FIELDS)
+    reviews = project_required(scan_reviews(spark, reviews_path), REQUIRED_REVIEW_FIELDS)
     report = review_summary(reviews, year, k)
     users, businesses = f"top{k}_user", f"top{k}_business"
     write_json_report(
@@ -45,7 +45,7 @@ def review_summary_job(spark: SparkSession, reviews_path: str, report_path: str,
 
 def city_ratings_job(spark: SparkSession, reviews_path: str, businesses_path: str, output_path: str) -> None:
     """Every city with its mean stars as CSV ``city,stars`` in rank order."""
-    reviews = require_fields(scan_reviews(spark, reviews_path), ["business_id", "stars"])
+    reviews = project_required(scan_reviews(spark, reviews_path), ["business_id", "stars"])
     businesses = scan_businesses(spark, businesses_path)
     write_ranked_csv(city_ratings(reviews, businesses), output_path, measure_desc_key_asc("stars", "city"))
 

@@ -127,6 +127,24 @@ def candidate_pairs(bands: DataFrame) -> DataFrame:
     )
 
 
+def attach_member_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``members_1`` and ``members_2``, the rater arrays of both ends of each pair.
+
+    Materialises whole sets per pair, so it suits inspecting a bounded list
+    of pairs; the similarity jobs score pairs with edge joins instead.
+    """
+    s1 = sets.select(F.col("business_id").alias("business_id_1"), F.col("members").alias("members_1"))
+    s2 = sets.select(F.col("business_id").alias("business_id_2"), F.col("members").alias("members_2"))
+    return pairs.join(s1, "business_id_1").join(s2, "business_id_2")
+
+
+def jaccard_of_members(with_sets: DataFrame) -> DataFrame:
+    """Exact Jaccard of the attached member arrays."""
+    inter = F.size(F.array_intersect("members_1", "members_2"))
+    union = F.size(F.array_union("members_1", "members_2"))
+    return with_sets.select("business_id_1", "business_id_2", (inter / union).alias("similarity"))
+
+
 def signature_agreement(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     """Fraction of signature positions on which the two ends of a pair agree."""
     s1 = signatures.select(F.col("business_id").alias("business_id_1"), F.col("signature").alias("s1"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from revlens.functions.columns import contains_text
 
 
-def require_fields(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def project_required(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep ``cols`` and fail, naming the field, if one is missing or null.
 
     A missing column fails at analysis time; a null value fails the task
@@ -91,7 +91,7 @@ def sort_by_measure(df: DataFrame, measure: str, key: str) -> DataFrame:
     return df.orderBy(*measure_desc_key_asc(measure, key))
 
 
-def sort_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sort_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Total ascending order on one or more string keys."""
     return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import minhash as mh
 from revlens.operators.components import connected_components
-from revlens.operators.relational import drop_header_rows, sort_by_keys
+from revlens.operators.relational import drop_header_rows, sort_by_key
 from revlens.operators.setsim import all_pairs_at_least, jaccard_scores
 from revlens.plans.common import ratings_table
 
@@ -57,12 +57,12 @@ def similar_businesses(ratings: DataFrame, threshold: float = THRESHOLD) -> Data
     """LSH candidates verified exactly, kept at or above ``threshold``, sorted by id pair."""
     edges = mh.rater_edges(ratings)
     pairs = mh.candidate_pairs(mh.lsh_bands(mh.minhash_signatures(mh.hash_members(edges))))
-    return sort_by_keys(jaccard_scores(pairs, edges, threshold), PAIR_KEYS)
+    return sort_by_key(jaccard_scores(pairs, edges, threshold), PAIR_KEYS)
 
 
 def similar_businesses_exact(ratings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Every pair at or above ``threshold``, found without approximation."""
-    return sort_by_keys(all_pairs_at_least(mh.rater_edges(ratings), threshold), PAIR_KEYS)
+    return sort_by_key(all_pairs_at_least(mh.rater_edges(ratings), threshold), PAIR_KEYS)
 
 
 def similarity_clusters(ratings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -15,7 +15,7 @@ from revlens.operators.relational import (
     count_by_key,
     fold_top_list,
     mean_by_key,
-    require_fields,
+    project_required,
     top_k,
     top_k_per_group,
 )
@@ -73,7 +73,7 @@ def mean_stars_per_business(reviews: DataFrame) -> DataFrame:
 
 def validate_reviews(reviews: DataFrame) -> DataFrame:
     """The five needed review fields, failing with the field's name on a null."""
-    return require_fields(reviews, REQUIRED_REVIEW_FIELDS)
+    return project_required(reviews, REQUIRED_REVIEW_FIELDS)
 
 
 def reviews_in_year(reviews: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -24,3 +24,53 @@ CASES = [
 def test_matches_sql(spark, request, which, fn, sql, ordered):
     root = request.getfixturevalue(which)
     assert_same(fn(spark, root), root, sql, ordered=ordered)
+
+
+from pyspark.sql import functions as F
+
+from revlens.operators import minhash as mh
+from revlens.operators.setsim import jaccard_scores
+from revlens.plans.common import ratings_table
+from tests.compare import spark_rows
+
+
+def _sigs(df):
+    return {r["business_id"]: list(r["signature"]) for r in mh.minhash_signatures(mh.hash_members(df)).collect()}
+
+
+def test_signatures_ignore_order_and_repeats(spark):
+    edges = [("b1", "u1"), ("b1", "u2"), ("b2", "u3"), ("b1", "u9")]
+    a = spark.createDataFrame(edges, "business_id string, user_id string")
+    b = spark.createDataFrame(list(reversed(edges)) + edges[:2], "business_id string, user_id string").repartition(3)
+    assert _sigs(a) == _sigs(b)
+
+
+def test_signature_of_union_is_elementwise_min(spark):
+    e1 = [("x", u) for u in ("u1", "u2", "u3")]
+    e2 = [("y", u) for u in ("u3", "u4")]
+    union = [("z", u) for u in ("u1", "u2", "u3", "u4")]
+    sigs = _sigs(spark.createDataFrame(e1 + e2 + union, "business_id string, user_id string"))
+    assert sigs["z"] == [min(p, q) for p, q in zip(sigs["x"], sigs["y"])]
+    assert len(sigs["z"]) == 150
+
+
+def test_edge_join_scores_equal_member_array_scores(spark, sf01):
+    edges = mh.rater_edges(ratings_table(spark, sf01))
+    pairs = mh.candidate_pairs(mh.lsh_bands(mh.minhash_signatures(mh.hash_members(edges))))
+    by_join = sorted(spark_rows(jaccard_scores(pairs, edges)), key=repr)
+    by_arrays = sorted(spark_rows(mh.jaccard_of_members(mh.attach_member_sets(pairs, mh.member_sets(edges)))), key=repr)
+    assert by_join == by_arrays
+
+
+def test_identical_sets_are_candidates(spark):
+    edges = [("a", "u1"), ("a", "u2"), ("b", "u1"), ("b", "u2"), ("c", "u7")]
+    df = spark.createDataFrame(edges, "business_id string, user_id string")
+    got = spark_rows(mh.candidate_pairs(mh.lsh_bands(mh.minhash_signatures(mh.hash_members(df)))))
+    assert ("a", "b") in got
+
+
+def test_lsh_plan_has_no_python_or_cartesian_steps(spark, sf01):
+    df = S.similar_businesses(ratings_table(spark, sf01))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in plan
