@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.columns import HASH_PRIME, md5_prefix_int
+from revlens.operators.pairs import TARGET_GROUP_ROWS, pairs_sharing_key
 from revlens.operators.relational import drop_header_rows
 
 NUM_HASHES = 150
@@ -106,25 +107,16 @@ def shared_buckets(bands: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(bands: DataFrame) -> DataFrame:
+def candidate_pairs(bands: DataFrame, target_rows: int = TARGET_GROUP_ROWS) -> DataFrame:
     """Distinct pairs (smaller id first) that share a bucket in some band.
 
-    An equi-join on (band, bucket) with a residual ``id_1 < id_2``; singleton
-    buckets produce nothing.  No bucket is capped: a hot bucket is a skewed
-    join key, which adaptive execution splits across tasks.
+    No bucket is capped or skipped: buckets larger than ``target_rows``
+    businesses are split over a grid of tasks (see
+    :func:`revlens.operators.pairs.pairs_sharing_key`), and the pairs found
+    in several bands are deduplicated with a map-side partial aggregation.
     """
-    left = bands.select(
-        F.col("business_id").alias("business_id_1"), "band", "bucket"
-    )
-    right = bands.select(
-        F.col("business_id").alias("business_id_2"), "band", "bucket"
-    )
-    return (
-        left.join(right, ["band", "bucket"], "inner")
-        .filter(F.col("business_id_1") < F.col("business_id_2"))
-        .select("business_id_1", "business_id_2")
-        .distinct()
-    )
+    pairs = pairs_sharing_key(bands, ["band", "bucket"], "business_id", target_rows=target_rows)
+    return pairs.select("business_id_1", "business_id_2").distinct()
 
 
 def attach_member_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.operators.pairs import TARGET_GROUP_ROWS, pairs_sharing_key
+
 
 def set_sizes(edges: DataFrame) -> DataFrame:
     """``(business_id, n_members)``."""
@@ -120,15 +122,21 @@ def prefix_tokens(edges: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def all_pairs_at_least(edges: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Every pair (smaller id first) with exact Jaccard >= ``threshold``."""
+def all_pairs_at_least(
+    edges: DataFrame, threshold: float = 0.5, target_rows: int = TARGET_GROUP_ROWS
+) -> DataFrame:
+    """Every pair (smaller id first) with exact Jaccard >= ``threshold``.
+
+    Candidates are pairs sharing a prefix user; a user in very many prefixes
+    is split over a grid of tasks rather than pairing all its businesses in
+    one.
+    """
     prefixes = prefix_tokens(edges, threshold)
-    left = prefixes.select(F.col("business_id").alias("business_id_1"), "user_id", F.col("n_members").alias("n_1"))
-    right = prefixes.select(F.col("business_id").alias("business_id_2"), "user_id", F.col("n_members").alias("n_2"))
+    shared = pairs_sharing_key(
+        prefixes, ["user_id"], "business_id", carry=["n_members"], target_rows=target_rows
+    ).withColumnRenamed("n_members_1", "n_1").withColumnRenamed("n_members_2", "n_2")
     candidates = (
-        left.join(right, "user_id")
-        .filter(F.col("business_id_1") < F.col("business_id_2"))
-        .filter(_length_compatible(threshold))
+        shared.filter(_length_compatible(threshold))
         .select("business_id_1", "business_id_2")
         .distinct()
     )
