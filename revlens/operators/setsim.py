@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.operators.pairs import TARGET_GROUP_ROWS, pairs_sharing_key
+from revlens.session import reliable_checkpoint
 
 
 def set_sizes(edges: DataFrame) -> DataFrame:
@@ -131,7 +132,9 @@ def all_pairs_at_least(
     is split over a grid of tasks rather than pairing all its businesses in
     one.
     """
-    prefixes = prefix_tokens(edges, threshold)
+    # The prefix table feeds the group sizes and both sides of the self-join;
+    # materialise it once instead of recomputing frequencies and histograms.
+    prefixes = reliable_checkpoint(prefix_tokens(edges, threshold))
     shared = pairs_sharing_key(
         prefixes, ["user_id"], "business_id", carry=["n_members"], target_rows=target_rows
     ).withColumnRenamed("n_members_1", "n_1").withColumnRenamed("n_members_2", "n_2")

@@ -19,6 +19,7 @@ from revlens.operators.components import connected_components
 from revlens.operators.relational import drop_header_rows, sort_by_key
 from revlens.operators.setsim import all_pairs_at_least, jaccard_scores
 from revlens.plans.common import ratings_table
+from revlens.session import reliable_checkpoint
 
 THRESHOLD = 0.5
 PAIR_KEYS = ["business_id_1", "business_id_2"]
@@ -45,7 +46,9 @@ def bands(ratings: DataFrame) -> DataFrame:
 
 
 def lsh_candidates(ratings: DataFrame) -> DataFrame:
-    return mh.candidate_pairs(bands(ratings))
+    # Both sides of the bucket self-join and the bucket sizes read the bands:
+    # materialise the signatures (one row per business) once.
+    return mh.candidate_pairs(mh.lsh_bands(reliable_checkpoint(signatures(ratings))))
 
 
 def candidate_scores(ratings: DataFrame) -> DataFrame:
@@ -56,7 +59,8 @@ def candidate_scores(ratings: DataFrame) -> DataFrame:
 def similar_businesses(ratings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """LSH candidates verified exactly, kept at or above ``threshold``, sorted by id pair."""
     edges = mh.rater_edges(ratings)
-    pairs = mh.candidate_pairs(mh.lsh_bands(mh.minhash_signatures(mh.hash_members(edges))))
+    sigs = reliable_checkpoint(mh.minhash_signatures(mh.hash_members(edges)))
+    pairs = mh.candidate_pairs(mh.lsh_bands(sigs))
     return sort_by_key(jaccard_scores(pairs, edges, threshold), PAIR_KEYS)
 
 
