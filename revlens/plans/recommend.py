@@ -35,7 +35,7 @@ from revlens.plans.similarity import load_ratings
 from revlens.session import reliable_checkpoint
 
 LAMBDA = 3.0
-ROUNDS = 3
+ROUNDS = 2
 HOLDOUT_BUCKETS = 5  # one bucket of five, about 20 % of pairs, is held out
 TOP_N = 5
 HOT_POSITIONS = 10_000  # rows of the broadcast slice of the business ranking
