@@ -1,13 +1,14 @@
 """Streaming upsert of the review feed, and reports over the feed stream.
 
 The review table is kept as an immutable base plus a *delta*: the winning
-feed version of every review id fed so far.  Every micro-batch merges its
-valid lines into the previous delta and writes the result as the delta of
-its epoch (overwrite, so a replayed epoch rewrites the same folder); bad
-lines go to the quarantine folder of the epoch.  Reading the table is
-``apply_versions(base, latest delta)``.  The work per micro-batch grows
-with the feed, not with the review table; folding the delta into the base
-is a batch job (``plans.feed.ingest_review_feed``).
+feed version of every review id fed so far.  Choosing the latest version is
+associative, so every micro-batch writes only its own winners, to the
+folder of its epoch (overwrite, so a replayed epoch rewrites the same
+folder); readers take the latest version per review id across epochs.  The
+write per micro-batch grows with the batch, not with the feed so far or
+the review table.  Bad lines go to the quarantine folder of the epoch.
+Reading the table is ``apply_versions(base, delta)``; folding the delta
+into the base is a batch job (``plans.feed.ingest_review_feed``).
 """
 
 from __future__ import annotations
@@ -53,28 +54,19 @@ class FeedUpsert:
         self.businesses = businesses
         self.base = base
 
-    def previous_delta(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
-        earlier = [e for e in committed_epochs(spark, self.delta_dir) if e < epoch_id]
-        if not earlier:
-            return None
-        return spark.read.parquet(epoch_path(self.delta_dir, earlier[-1]))
-
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         classified = classify_feed(batch).persist()
         try:
             quarantine_rows(classified).write.mode("overwrite").parquet(epoch_path(self.quarantine_dir, epoch_id))
-            versions = valid_versions(classified)
-            prev = self.previous_delta(spark, epoch_id)
-            if prev is not None:
-                versions = prev.unionByName(versions)
-            delta_path = epoch_path(self.delta_dir, epoch_id)
-            latest_versions(versions).write.mode("overwrite").parquet(delta_path)
+            winners = latest_versions(valid_versions(classified))
+            winners.write.mode("overwrite").parquet(epoch_path(self.delta_dir, epoch_id))
         finally:
             classified.unpersist()
         if self.businesses is not None and self.base is not None:
-            delta = spark.read.parquet(delta_path)
-            ranking = city_ratings_with_delta(self._base_sums(spark), self.base, delta, self.businesses)
+            ranking = city_ratings_with_delta(
+                self._base_sums(spark), self.base, self.current_delta(spark), self.businesses
+            )
             ranking.write.mode("overwrite").parquet(epoch_path(self.ranking_dir, epoch_id))
 
     def _base_sums(self, spark: SparkSession) -> DataFrame:
@@ -84,8 +76,10 @@ class FeedUpsert:
         return spark.read.parquet(self.base_sums_dir)
 
     def current_delta(self, spark: SparkSession) -> DataFrame | None:
-        epochs = committed_epochs(spark, self.delta_dir)
-        return spark.read.parquet(epoch_path(self.delta_dir, epochs[-1])) if epochs else None
+        """Latest version per review id over every committed epoch."""
+        if not committed_epochs(spark, self.delta_dir):
+            return None
+        return latest_versions(read_epochs(spark, self.delta_dir).drop("epoch"))
 
     def table(self, spark: SparkSession, base: DataFrame) -> DataFrame:
         delta = self.current_delta(spark)
