@@ -102,13 +102,15 @@ def retrain_full_model(spark: SparkSession, ratings_path: str, model_path: str)
 class FeedStore:
     """A review table kept as an immutable base plus versioned feed state.
 
-    Version ``N`` holds the cumulative delta (winning feed version per review
-    id), the quarantine lines of the batches it applied, and the list of all
-    applied batch ids.  The batch list is written last; a version counts
+    Version ``N`` holds the winning feed version per review id among the
+    batches it applied, their quarantine lines, and the list of all batch
+    ids applied so far.  The batch list is written last; a version counts
     only once it is complete, so a crash mid-run leaves the previous version
-    in force and the rerun redoes the same batches.  Because the delta keeps
-    each version's (loaded_at, line_id), applying a batch twice changes
-    nothing, so a rerun can neither skip nor double-apply a batch.
+    in force and the rerun redoes the same batches.  The delta is the latest
+    version per review id across committed versions (latest-wins is
+    associative, so each run writes only what it applied), and every row
+    keeps its (loaded_at, line_id): applying a batch twice changes nothing,
+    so a rerun can neither skip nor double-apply a batch.
     """
 
     def __init__(self, root: str):
@@ -139,25 +141,28 @@ class FeedStore:
         feed_ops.quarantine_rows(classified).write.mode("overwrite").parquet(
             epoch_path(self._dir("quarantine"), version)
         )
-        versions = feed_ops.valid_versions(classified)
+        winners = feed_ops.latest_versions(feed_ops.valid_versions(classified))
+        winners.write.mode("overwrite").parquet(epoch_path(self._dir("delta"), version))
         batches = new_batches
         if current is not None:
-            versions = self._read(spark, "delta", current).unionByName(versions)
             batches = batches.unionByName(self._read(spark, "batches", current)).distinct()
-        feed_ops.latest_versions(versions).write.mode("overwrite").parquet(epoch_path(self._dir("delta"), version))
         batches.write.mode("overwrite").parquet(epoch_path(self._dir("batches"), version))
         return version
 
+    def _committed(self, spark: SparkSession, part: str) -> list[str]:
+        return [epoch_path(self._dir(part), v) for v in committed_epochs(spark, self._dir("batches"))]
+
+    def delta(self, spark: SparkSession) -> DataFrame:
+        """Winning feed version per review id over all committed versions."""
+        return feed_ops.latest_versions(spark.read.parquet(*self._committed(spark, "delta")))
+
     def table(self, spark: SparkSession, base: DataFrame) -> DataFrame:
-        version = self.current_version(spark)
-        if version is None:
+        if self.current_version(spark) is None:
             return base.select(*REVIEW_COLUMNS)
-        return feed_ops.apply_versions(base, self._read(spark, "delta", version))
+        return feed_ops.apply_versions(base, self.delta(spark))
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        versions = committed_epochs(spark, self._dir("batches"))
-        paths = [epoch_path(self._dir("quarantine"), v) for v in versions]
-        return spark.read.parquet(*paths)
+        return spark.read.parquet(*self._committed(spark, "quarantine"))
 
 
 def ingest_review_feed_job(
