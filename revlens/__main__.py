@@ -10,6 +10,7 @@ Jobs and their arguments:
   dedupe_reviews      REVIEWS_JSONL TABLE_DIR
   rating_model        RATINGS_CSV MODEL_DIR PREDICTIONS_DIR
   ingest_review_feed  REVIEWS_JSONL FEED_TABLE STORE_DIR [TABLE_DIR]
+  stream_review_feed  FEED_DIR REVIEWS_JSONL STATE_DIR CHECKPOINT_DIR [TABLE_DIR]
 """
 
 from __future__ import annotations

@@ -175,6 +175,26 @@ def ingest_review_feed_job(
         write_table(store.table(spark, scan_reviews(spark, reviews_path)), table_path)
 
 
+def stream_review_feed_job(
+    spark: SparkSession,
+    feed_dir: str,
+    reviews_path: str,
+    state_dir: str,
+    checkpoint: str,
+    table_path: str | None = None,
+) -> None:
+    """Consume every feed file available in ``feed_dir`` into the streaming
+    upsert state (resuming from ``checkpoint``), then optionally write the
+    merged review table.  Run it on a schedule, or start the same stream with
+    a processing-time trigger for a continuous job."""
+    from revlens.streaming.feed import run_feed_upsert
+    from revlens.streaming.sources import stream_feed
+
+    handler = run_feed_upsert(stream_feed(spark, feed_dir), state_dir, checkpoint)
+    if table_path:
+        write_table(handler.table(spark, scan_reviews(spark, reviews_path)), table_path)
+
+
 JOBS = {
     "review_summary": review_summary_job,
     "city_ratings": city_ratings_job,
@@ -184,4 +204,5 @@ JOBS = {
     "dedupe_reviews": dedupe_reviews_job,
     "rating_model": rating_model_job,
     "ingest_review_feed": ingest_review_feed_job,
+    "stream_review_feed": stream_review_feed_job,
 }

@@ -130,7 +130,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], n_partitions: int | None
     partition, and shifted by the row counts of the partitions before them
     (a table with one row per partition).
     """
-    n = n_partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = n_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
     local = placed.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))

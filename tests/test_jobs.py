@@ -178,3 +178,18 @@ def test_feed_store_reruns_and_resumes(spark, sf01, run_dir):
     assert_same(table, sf01, INGEST_REVIEW_FEED_SQL)
     assert_same(store.quarantine(spark).select("line_id", "batch_id", "loaded_at", "reason"), sf01,
                 QUARANTINE_REVIEW_FEED_SQL)
+
+
+def test_stream_review_feed_job(spark, sf01, run_dir):
+    import shutil
+
+    feed_dir = os.path.join(run_dir, "feed")
+    os.makedirs(feed_dir)
+    shutil.copy(os.path.join(sf01, "review_feed.parquet"), os.path.join(feed_dir, "part-0.parquet"))
+    reviews_json = os.path.join(run_dir, "reviews_json")
+    reviews_table(spark, sf01).write.json(reviews_json)
+    out = os.path.join(run_dir, "merged")
+    jobs.stream_review_feed_job(
+        spark, feed_dir, reviews_json, os.path.join(run_dir, "state"), os.path.join(run_dir, "ckpt"), out
+    )
+    assert_same(spark.read.parquet(out), sf01, INGEST_REVIEW_FEED_SQL)
