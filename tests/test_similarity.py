@@ -74,3 +74,14 @@ def test_lsh_plan_has_no_python_or_cartesian_steps(spark, sf01):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_estimates_within_error_bounds(spark, request, which):
+    root = request.getfixturevalue(which)
+    rows = S.minhash_jaccard_estimates_from_tables(spark, root).collect()
+    assert rows
+    errors = [abs(r["estimate"] - r["exact"]) for r in rows]
+    assert max(errors) <= 0.25
+    assert sum(errors) / len(errors) <= 0.06
+    assert all(abs(r["estimate"] * 150 - round(r["estimate"] * 150)) < 1e-9 for r in rows)

@@ -78,3 +78,64 @@ def test_counts_survive_restart(spark, sf01, scratch):
         stream = stream_reviews(spark, source, max_files_per_trigger=1)
         run_update_stream(SR.summary_updates(stream), out, ckpt)
     assert_same(SR.summary_result(spark, out), sf01, SR.STREAM_REVIEW_SUMMARY_SQL)
+
+
+def _stage_in_steps(scratch, name, src, parts):
+    run = os.path.join(scratch, name)
+    staged = os.path.join(run, "staged")
+    _split(src, staged, parts)
+    source = os.path.join(run, "source")
+    os.makedirs(source)
+    return run, staged, source, sorted(os.listdir(staged))
+
+
+@pytest.mark.parametrize(
+    "build,mode,result,sql,ordered",
+    [
+        (SR.reviews_per_business_updates, "update", SR.reviews_per_business_result, summary.REVIEWS_PER_BUSINESS_SQL, False),
+        (SR.leaderboard, "complete", SR.leaderboard_result, summary.TOP_BUSINESSES_SQL, True),
+    ],
+    ids=["reviews_per_business", "top_businesses"],
+)
+def test_review_streams_survive_restart(spark, sf01, scratch, build, mode, result, sql, ordered):
+    run, staged, source, names = _stage_in_steps(
+        scratch, f"restart-{build.__name__}", os.path.join(sf01, "reviews.parquet"), 4
+    )
+    out, ckpt = os.path.join(run, "out"), os.path.join(run, "checkpoint")
+    for cut in (1, 2, 4):
+        for name in names[:cut]:
+            dst = os.path.join(source, name)
+            if not os.path.exists(dst):
+                os.link(os.path.join(staged, name), dst)
+        run_update_stream(build(stream_reviews(spark, source, max_files_per_trigger=1)), out, ckpt, mode)
+    assert_same(result(spark, out), sf01, sql, ordered=ordered)
+
+
+def test_city_stream_survives_restart(spark, sf01, scratch):
+    businesses = spark.read.parquet(os.path.join(sf01, "businesses.parquet"))
+    run, staged, source, names = _stage_in_steps(scratch, "restart-city", os.path.join(sf01, "reviews.parquet"), 3)
+    out, ckpt = os.path.join(run, "out"), os.path.join(run, "checkpoint")
+    for cut in (1, 3):
+        for name in names[:cut]:
+            dst = os.path.join(source, name)
+            if not os.path.exists(dst):
+                os.link(os.path.join(staged, name), dst)
+        stream = stream_reviews(spark, source, max_files_per_trigger=1)
+        run_update_stream(SR.city_updates(stream, businesses), out, ckpt)
+    assert_same(SR.city_result(spark, out), sf01, cities.CITY_RATINGS_SQL, ordered=True)
+
+
+def test_city_ranking_from_feed_survives_restart(spark, sf01, scratch):
+    run, staged, source, names = _stage_in_steps(scratch, "restart-feed-city", os.path.join(sf01, "review_feed.parquet"), 4)
+    reviews = spark.read.parquet(os.path.join(sf01, "reviews.parquet"))
+    businesses = spark.read.parquet(os.path.join(sf01, "businesses.parquet"))
+    state, ckpt = os.path.join(run, "state"), os.path.join(run, "checkpoint")
+    for cut in (2, 4):
+        for name in names[:cut]:
+            dst = os.path.join(source, name)
+            if not os.path.exists(dst):
+                os.link(os.path.join(staged, name), dst)
+        handler = SF.run_feed_upsert(
+            stream_feed(spark, source, max_files_per_trigger=1), state, ckpt, businesses=businesses, base=reviews
+        )
+    assert_same(handler.ranking(spark), sf01, feed.CITY_RATINGS_AFTER_FEED_SQL, ordered=True)
