@@ -1,11 +1,15 @@
 """Connected components of an undirected graph given as an edge list.
 
-Min-label propagation with pointer jumping: every round a node takes the
-smallest label among itself and its neighbours, then the label of its
-label.  Each round is two aggregations/joins; labels are checkpointed to
-the cluster's checkpoint folder so lineage stays short and a lost executor
-only costs the current round.  Rounds stop when no label changes, so any
-chain length is followed to the end.
+Alternating *large-star* and *small-star* rounds (Kiveris, Lattanzi,
+Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce
+and Beyond", SoCC 2014) rewire the edges until every component is a star
+around its smallest node, which takes O(log^2 n) rounds however long the
+chains are.  Each round is a few aggregations and joins whose keys are
+nodes, with map-side partial minima, so a hub node does not hold a task.
+Edges are checkpointed to the cluster's checkpoint folder after every
+round, which keeps lineage short and lets a lost executor cost one round.
+
+Edges are kept as ``(a, b)`` with ``a > b``.
 """
 
 from __future__ import annotations
@@ -16,35 +20,50 @@ from pyspark.sql import functions as F
 from revlens.session import reliable_checkpoint
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
+def _normalise(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    return (
+        edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
+        .filter(F.col("a") != F.col("b"))
+        .distinct()
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than u to the smallest node of u's neighbourhood."""
+    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    )
+    low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return (
+        both.filter(F.col("v") > F.col("u"))
+        .join(low, "u")
+        .select(F.col("v").alias("a"), F.col("m").alias("b"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link u and its smaller neighbours to the smallest of them."""
+    low = edges.groupBy("a").agg(F.min("b").alias("m"))
+    linked = edges.join(low, "a")
+    to_min = linked.select(F.col("b").alias("a"), F.col("m").alias("b")).filter(F.col("a") != F.col("b"))
+    centre = low.select("a", F.col("m").alias("b"))
+    return to_min.unionByName(centre).distinct()
+
+
+def connected_components(
+    edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200
+) -> DataFrame:
     """``(node, component)`` where component is the smallest node id reachable."""
-    both = edges.select(F.col(src).alias("node"), F.col(dst).alias("nbr")).unionByName(
-        edges.select(F.col(dst).alias("node"), F.col(src).alias("nbr"))
-    ).distinct()
-    both = reliable_checkpoint(both)
-    labels = both.select("node").distinct().withColumn("label", F.col("node"))
-    labels = reliable_checkpoint(labels)
+    current = reliable_checkpoint(_normalise(edges, src, dst))
     for _ in range(max_rounds):
-        from_nbrs = both.join(labels.withColumnRenamed("node", "nbr").withColumnRenamed("label", "nl"), "nbr")
-        proposed = (
-            from_nbrs.groupBy("node").agg(F.min("nl").alias("nl"))
-            .join(labels, "node")
-            .select("node", F.least("label", "nl").alias("label"))
-        )
-        # pointer jumping: adopt the label of the current label
-        jumped = (
-            proposed.join(
-                proposed.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
-            )
-            .select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        )
-        jumped = reliable_checkpoint(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        nxt = reliable_checkpoint(_small_star(_large_star(current)))
+        same = nxt.count() == current.count() and nxt.join(current, ["a", "b"], "left_anti").isEmpty()
+        current = nxt
+        if same:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    stars = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    centres = current.select(F.col("b").alias("node"), F.col("b").alias("component"))
+    return stars.unionByName(centres).distinct()
