@@ -1,7 +1,6 @@
 import itertools
 import random
 
-from pyspark.sql import functions as F
 
 from revlens.operators.pairs import pairs_sharing_key
 from revlens.operators.setsim import all_pairs_at_least
