@@ -71,3 +71,38 @@ def test_item_similarity_predictions(spark, sf01):
     assert all(1.0 <= r["prediction"] <= 5.0 and r["n_neighbours"] >= 1 for r in rows)
     pairs = {(r["user_id"], r["business_id"]) for r in R.rating_pairs(ratings).collect()}
     assert not any((r["user_id"], r["business_id"]) in pairs for r in rows)
+
+
+def test_item_similarity_equals_brute_force(spark, odd):
+    ratings = ratings_table(spark, odd)
+    pairs = R.rating_pairs(ratings)
+    model = R.fit_bias_model(pairs)
+    neighbours = R.similar_neighbours(ratings)
+    got = {
+        (r["user_id"], r["business_id"]): (r["prediction"], r["n_neighbours"])
+        for r in R.neighbourhood_predictions(pairs, model, neighbours).collect()
+    }
+    mu = model.mu.first()["mu"]
+    bu = {r["user_id"]: r["b_user"] for r in model.users.collect()}
+    bb = {r["business_id"]: r["b_business"] for r in model.businesses.collect()}
+    rated = {(r["user_id"], r["business_id"]): r["stars"] for r in pairs.collect()}
+    nbrs = {}
+    for r in neighbours.collect():
+        nbrs.setdefault(r["business_id"], []).append((r["neighbour"], r["similarity"]))
+
+    def base(u, b):
+        return mu + bu.get(u, 0.0) + bb.get(b, 0.0)
+
+    want = {}
+    users = {u for u, _ in rated}
+    for u in users:
+        for b, around in nbrs.items():
+            if (u, b) in rated:
+                continue
+            terms = [(s, rated[(u, j)] - base(u, j)) for j, s in around if (u, j) in rated]
+            if terms:
+                adjust = sum(s * d for s, d in terms) / sum(s for s, _ in terms)
+                want[(u, b)] = (min(max(base(u, b) + adjust, 1.0), 5.0), len(terms))
+    assert set(got) == set(want)
+    for k, (p, n) in want.items():
+        assert abs(got[k][0] - p) < 1e-9 and got[k][1] == n
