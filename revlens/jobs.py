@@ -22,25 +22,28 @@ from revlens.plans.summary import review_summary
 from revlens.sources.files import scan_businesses, scan_ratings, scan_review_feed, scan_reviews
 from revlens.sources.schemas import REQUIRED_REVIEW_FIELDS, REVIEW_COLUMNS
 from revlens.sources.sinks import pairs_as_json_lists, write_json_report, write_ranked_csv, write_table
+from revlens.session import persisted
 from revlens.streaming.changelog import committed_epochs, epoch_path
 
 
 def review_summary_job(spark: SparkSession, reviews_path: str, report_path: str, year: int = 2018, k: int = 10) -> None:
     """One JSON object: counts and the top-k users and businesses as [id, count] lists."""
     reviews = project_required(scan_reviews(spark, reviews_path), REQUIRED_REVIEW_FIELDS)
-    report = review_summary(reviews, year, k)
     users, businesses = f"top{k}_user", f"top{k}_business"
-    write_json_report(
-        report.select(
-            "n_review",
-            f"n_review_{year}",
-            "n_user",
-            pairs_as_json_lists(users).alias(users),
-            "n_business",
-            pairs_as_json_lists(businesses).alias(businesses),
-        ),
-        report_path,
-    )
+    # The report reads the reviews three times; parse the JSON once.
+    with persisted(reviews.select("review_id", "user_id", "business_id", "date")) as parsed:
+        report = review_summary(parsed, year, k)
+        write_json_report(
+            report.select(
+                "n_review",
+                f"n_review_{year}",
+                "n_user",
+                pairs_as_json_lists(users).alias(users),
+                "n_business",
+                pairs_as_json_lists(businesses).alias(businesses),
+            ),
+            report_path,
+        )
 
 
 def city_ratings_job(spark: SparkSession, reviews_path: str, businesses_path: str, output_path: str) -> None:
@@ -55,28 +58,30 @@ def compare_layouts_job(spark: SparkSession, reviews_path: str, report_path: str
 
     Fails if the top ten businesses differ between the two layouts.
     """
-    reviews = scan_reviews(spark, reviews_path).select("business_id")
-    first, second = top_businesses_by_layout(reviews, n_partition)
-    a, b = first.collect(), second.collect()
-    if a != b:
-        raise AssertionError(f"top businesses differ between layouts: {a} != {b}")
-    rows = compare_layouts(reviews, n_partition)
-
-    def layout(name: str):
-        return (
-            rows.filter(F.col("layout") == name)
-            .select(F.struct("n_partition", "n_items").alias("v"))
-            .scalar()
-        )
+    # Cached as read, so the "default" layout is the input's own split.
+    with persisted(scan_reviews(spark, reviews_path).select("business_id")) as reviews:
+        first, second = top_businesses_by_layout(reviews, n_partition)
+        a, b = first.collect(), second.collect()
+        if a != b:
+            raise AssertionError(f"top businesses differ between layouts: {a} != {b}")
+        rows = compare_layouts(reviews, n_partition)
+
+        def layout(name: str):
+            return (
+                rows.filter(F.col("layout") == name)
+                .select(F.struct("n_partition", "n_items").alias("v"))
+                .scalar()
+            )
 
-    report = spark.range(1).select(layout("default").alias("default"), layout("customized").alias("customized"))
-    write_json_report(report, report_path)
+        report = spark.range(1).select(layout("default").alias("default"), layout("customized").alias("customized"))
+        write_json_report(report, report_path)
 
 
 def similar_businesses_job(spark: SparkSession, ratings_path: str, output_path: str, threshold: float = 0.5) -> None:
     """CSV ``business_id_1,business_id_2,similarity`` sorted by the id pair."""
-    pairs = similar_businesses(scan_ratings(spark, ratings_path), threshold)
-    write_ranked_csv(pairs, output_path, PAIR_KEYS)
+    # Edges feed the signatures, the set sizes and both probes of the scoring.
+    with persisted(scan_ratings(spark, ratings_path).select("user_id", "business_id")) as ratings:
+        write_ranked_csv(similar_businesses(ratings, threshold), output_path, PAIR_KEYS)
 
 
 def load_ratings_job(spark: SparkSession, ratings_path: str, table_path: str) -> None:
@@ -89,7 +94,8 @@ def dedupe_reviews_job(spark: SparkSession, reviews_path: str, table_path: str)
 
 def rating_model_job(spark: SparkSession, ratings_path: str, model_path: str, predictions_path: str) -> None:
     """Train on the ratings, save the model, write held-out predictions."""
-    write_table(rating_model(scan_ratings(spark, ratings_path), model_path), predictions_path)
+    with persisted(scan_ratings(spark, ratings_path)) as ratings:
+        write_table(rating_model(ratings, model_path), predictions_path)
 
 
 def retrain_full_model(spark: SparkSession, ratings_path: str, model_path: str) -> BiasModel:

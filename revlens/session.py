@@ -7,6 +7,9 @@ Checkpoints go to the folder the cluster names in ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution (partition coalescing
@@ -46,3 +49,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
+    """Keep ``df`` in executor memory (spilling to disk) for the duration of a job.
+
+    For inputs a job reads several times, such as parsed JSON Lines; a lost
+    executor's blocks are recomputed from the source.
+    """
+    df.persist(level)
+    try:
+        yield df
+    finally:
+        df.unpersist()
