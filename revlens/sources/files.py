@@ -49,13 +49,15 @@ def scan_businesses(spark: SparkSession, path: str) -> DataFrame:
 def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
     """Read the user,business,rating file by position.
 
-    No header handling is done here (repeated header rows are removed by
-    :func:`revlens.operators.relational.drop_header_rows`), extra fields are
-    tolerated and dropped, and white space is kept as it is.
+    Lines are split on every comma with no quote handling, as the file is
+    written; no header handling is done here (repeated header rows are
+    removed by :func:`revlens.operators.relational.drop_header_rows`), extra
+    fields are tolerated and dropped, and white space is kept as it is.
     """
     return (
         spark.read.schema(RATINGS_SCHEMA)
         .option("header", False)
+        .option("quote", "\u0000")
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

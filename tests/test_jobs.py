@@ -193,3 +193,11 @@ def test_stream_review_feed_job(spark, sf01, run_dir):
         spark, feed_dir, reviews_json, os.path.join(run_dir, "state"), os.path.join(run_dir, "ckpt"), out
     )
     assert_same(spark.read.parquet(out), sf01, INGEST_REVIEW_FEED_SQL)
+
+
+def test_ratings_are_split_on_every_comma(spark, run_dir):
+    from revlens.sources.files import scan_ratings
+
+    path = _write(run_dir, "ratings.csv", ['"u1,x",bA,4', "u2,bB"])
+    rows = [tuple(r) for r in scan_ratings(spark, path).collect()]
+    assert rows == [('"u1', 'x"', "bA"), ("u2", "bB", None)]
