@@ -32,16 +32,18 @@ def contains_text(c: str | Column, text: str) -> Column:
 def review_timestamp(date: str | Column) -> Column:
     """Parse a review date in one of :data:`DATE_PATTERNS`; null otherwise.
 
-    Dates without a time are read as midnight.  The session time zone
-    applies, so jobs pin it to UTC.
+    Dates without a time are read as midnight.  The result is in the
+    session time zone; see :func:`review_year` and
+    :func:`review_instant_utc` for zone-independent forms.
     """
     d = _col(date)
     return F.coalesce(*[F.try_to_timestamp(d, F.lit(p)) for p in DATE_PATTERNS])
 
 
 def review_year(date: str | Column) -> Column:
-    """Calendar year of a review date, or null for an unknown spelling."""
-    return F.year(review_timestamp(date))
+    """Calendar year of a review date, or null for an unknown spelling or an
+    impossible date; independent of the session time zone."""
+    return F.year(_review_wall_clock(date))
 
 
 def md5_prefix_int(c: str | Column) -> Column:
@@ -76,6 +78,30 @@ def city_key(city: str | Column) -> Column:
     return _city_key_udf(_col(city))
 
 
+# Review date spellings as regular expressions with their (year, month,
+# day, hour, minute, second) groups; 0 means the part is absent.
+_DATE_SHAPES = (
+    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
+    (r"^(\d{4})-(\d{2})-(\d{2})$", (1, 2, 3, 0, 0, 0)),
+    (r"^(\d{2})/(\d{2})/(\d{4})$", (3, 2, 1, 0, 0, 0)),
+)
+
+
+def _date_parts(d: Column, pattern: str, groups) -> list[Column]:
+    return [F.regexp_extract(d, pattern, g).cast("int") if g else F.lit(0) for g in groups]
+
+
+def _review_wall_clock(date: str | Column) -> Column:
+    """The date's wall-clock time as TIMESTAMP_NTZ (no zone), or null."""
+    d = _col(date)
+    out = None
+    for pattern, groups in _DATE_SHAPES:
+        y, mo, dd, h, mi, sec = _date_parts(d, pattern, groups)
+        value = F.try_make_timestamp_ntz(y, mo, dd, h, mi, sec.cast("decimal(16,6)"))
+        out = F.when(d.rlike(pattern), value) if out is None else out.when(d.rlike(pattern), value)
+    return out
+
+
 def review_instant_utc(date: str | Column) -> Column:
     """A review date as an instant, reading its wall-clock time as UTC.
 
@@ -84,21 +110,10 @@ def review_instant_utc(date: str | Column) -> Column:
     an unknown spelling or an impossible date gives null.
     """
     d = _col(date)
-    full = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-    iso = r"^(\d{4})-(\d{2})-(\d{2})$"
-    dmy = r"^(\d{2})/(\d{2})/(\d{4})$"
-
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(d, pattern, i).cast("int")
-
-    zero = F.lit(0)
     utc = F.lit("UTC")
-    return (
-        F.when(d.rlike(full), F.try_make_timestamp(
-            part(full, 1), part(full, 2), part(full, 3), part(full, 4), part(full, 5),
-            part(full, 6).cast("decimal(16,6)"), utc))
-        .when(d.rlike(iso), F.try_make_timestamp(
-            part(iso, 1), part(iso, 2), part(iso, 3), zero, zero, zero.cast("decimal(16,6)"), utc))
-        .when(d.rlike(dmy), F.try_make_timestamp(
-            part(dmy, 3), part(dmy, 2), part(dmy, 1), zero, zero, zero.cast("decimal(16,6)"), utc))
-    )
+    out = None
+    for pattern, groups in _DATE_SHAPES:
+        y, mo, dd, h, mi, sec = _date_parts(d, pattern, groups)
+        value = F.try_make_timestamp(y, mo, dd, h, mi, sec.cast("decimal(16,6)"), utc)
+        out = F.when(d.rlike(pattern), value) if out is None else out.when(d.rlike(pattern), value)
+    return out
