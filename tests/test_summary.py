@@ -29,3 +29,15 @@ CASES = [
 def test_matches_sql(spark, request, which, fn, sql, ordered):
     root = request.getfixturevalue(which)
     assert_same(fn(spark, root), root, sql, ordered=ordered)
+
+
+def test_years_do_not_depend_on_session_time_zone(spark, odd):
+    from revlens.plans import cities
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        assert_same(s.yearly_review_counts_from_tables(spark, odd), odd, s.YEARLY_REVIEW_COUNTS_SQL, ordered=True)
+        assert_same(cities.yearly_city_ratings_from_tables(spark, odd), odd, cities.YEARLY_CITY_RATINGS_SQL, ordered=True)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
