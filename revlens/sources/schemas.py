@@ -86,3 +86,13 @@ FEED_SCHEMA = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
+
+# A feed line set aside by validation, with the first reason that applies.
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)

@@ -25,9 +25,11 @@ from revlens.operators.feed import (
     valid_versions,
 )
 from revlens.operators.relational import measure_desc_key_asc, per_business_stars
+from revlens.plans.cities import city_ratings
 from revlens.plans.common import businesses_table, reviews_table
 from revlens.plans.feed import FEED_CLASSIFIED_SQL
 from revlens.sources.files import table_path
+from revlens.sources.schemas import QUARANTINE_SCHEMA
 from revlens.streaming.changelog import (
     committed_epochs,
     epoch_path,
@@ -86,13 +88,18 @@ class FeedUpsert:
         return base if delta is None else apply_versions(base, delta)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
+        if not committed_epochs(spark, self.quarantine_dir):
+            return spark.createDataFrame([], QUARANTINE_SCHEMA)
         return read_epochs(spark, self.quarantine_dir).drop("epoch")
 
     def ranking(self, spark: SparkSession) -> DataFrame:
+        """The city ranking after the latest epoch (the base's ranking before any)."""
         epochs = committed_epochs(spark, self.ranking_dir)
-        return spark.read.parquet(epoch_path(self.ranking_dir, epochs[-1])).orderBy(
-            *measure_desc_key_asc("stars", "city")
-        )
+        if epochs:
+            ranking = spark.read.parquet(epoch_path(self.ranking_dir, epochs[-1]))
+        else:
+            ranking = city_ratings(self.base, self.businesses)
+        return ranking.orderBy(*measure_desc_key_asc("stars", "city"))
 
 
 def city_ratings_with_delta(

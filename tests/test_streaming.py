@@ -138,3 +138,12 @@ def test_city_ranking_from_feed_survives_restart(spark, sf01, scratch):
             stream_feed(spark, source, max_files_per_trigger=1), state, ckpt, businesses=businesses, base=reviews
         )
     assert_same(handler.ranking(spark), sf01, feed.CITY_RATINGS_AFTER_FEED_SQL, ordered=True)
+
+
+def test_feed_state_before_any_epoch(spark, sf01, scratch):
+    reviews = spark.read.parquet(os.path.join(sf01, "reviews.parquet"))
+    businesses = spark.read.parquet(os.path.join(sf01, "businesses.parquet"))
+    handler = SF.FeedUpsert(os.path.join(scratch, "never-run"), businesses, reviews)
+    assert handler.quarantine(spark).count() == 0
+    assert handler.table(spark, reviews).count() == reviews.count()
+    assert_same(handler.ranking(spark), sf01, cities.CITY_RATINGS_SQL, ordered=True)
