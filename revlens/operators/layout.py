@@ -84,6 +84,16 @@ def prefix_partition_profile(df: DataFrame, n: int, key: str) -> DataFrame:
     return _fill_partitions(df.sparkSession, counts, n)
 
 
+def hash_partition_profile(df: DataFrame, n: int, key: str) -> DataFrame:
+    """Rows per partition that :func:`repartition_by_key` would produce."""
+    counts = (
+        df.select(hash_partition(key, n).alias("partition_id"))
+        .groupBy("partition_id")
+        .agg(F.count(F.lit(1)).alias("n_items"))
+    )
+    return _fill_partitions(df.sparkSession, counts, n)
+
+
 def profile_as_array(profile: DataFrame) -> Column:
     """Aggregate expression folding a profile into ``n_items`` in partition order."""
     return F.transform(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators.layout import (
     hash_partition,
+    hash_partition_profile,
     partition_profile,
     prefix_partition_profile,
     profile_as_array,
@@ -28,15 +29,24 @@ def _layout_row(profile: DataFrame, name: str) -> DataFrame:
     )
 
 
-def compare_layouts(reviews: DataFrame, n: int = DEFAULT_PARTITIONS, key: str = "business_id") -> DataFrame:
-    """Two rows, ``default`` (as read) and ``customized`` (placed by the first
-    character of ``key`` into ``n`` partitions), each with its partition
-    count and rows per partition in partition order, zeros included."""
+def compare_layouts(
+    reviews: DataFrame, n: int = DEFAULT_PARTITIONS, key: str = "business_id", by: str = "prefix"
+) -> DataFrame:
+    """Two rows, ``default`` (as read) and ``customized`` (placed into ``n``
+    partitions by the first character of ``key``, or with ``by="key"`` by a
+    hash of the whole key), each with its partition count and rows per
+    partition in partition order, zeros included."""
     rows = reviews.select(key)
     default = _layout_row(partition_profile(rows), "default")
     # The placement rule gives every row's partition, so the customized
     # profile is counted where the rows are, without shuffling them.
-    customized = _layout_row(prefix_partition_profile(rows, n, key), "customized")
+    if by == "prefix":
+        placed = prefix_partition_profile(rows, n, key)
+    elif by == "key":
+        placed = hash_partition_profile(rows, n, key)
+    else:
+        raise ValueError(f"unknown layout {by!r}: use 'prefix' or 'key'")
+    customized = _layout_row(placed, "customized")
     return default.unionByName(customized)
 
 

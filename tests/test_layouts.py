@@ -66,3 +66,12 @@ def test_customized_profile_equals_actual_layout(spark, sf01):
     row = [r for r in L.compare_layouts(reviews).collect() if r["layout"] == "customized"][0]
     actual = [n for _, n in spark_rows(partition_profile(repartition_by_prefix(reviews, 40, "business_id"), 40))]
     assert list(row["n_items"]) == actual
+
+
+def test_hash_layout_profile_equals_actual(spark, sf01):
+    from revlens.operators.layout import repartition_by_key
+
+    reviews = reviews_table(spark, sf01)
+    row = [r for r in L.compare_layouts(reviews, by="key").collect() if r["layout"] == "customized"][0]
+    actual = [n for _, n in spark_rows(partition_profile(repartition_by_key(reviews, 40, "business_id"), 40))]
+    assert list(row["n_items"]) == actual
