@@ -24,16 +24,22 @@ def write_json_report(report: DataFrame, path: str) -> None:
     report.coalesce(1).write.mode("overwrite").json(path)
 
 
-def write_ranked_csv(df: DataFrame, path: str, order_by: list[Column | str]) -> None:
+def write_ranked_csv(
+    df: DataFrame, path: str, order_by: list[Column | str], single_file: bool = False
+) -> None:
     """Write all rows with a header, in the given order, as CSV under ``path``.
 
     A range-partitioned sort keeps the rows globally ordered across part files
     (part-00000 holds the first rows) without moving all rows to one task.
+    ``single_file=True`` merges the sorted partitions, in order, into one file;
+    meant for small results such as a city ranking, since one task writes it.
     Values holding the delimiter are quoted; spaces are written as they are.
     """
+    ordered = df.orderBy(*order_by)
+    if single_file:
+        ordered = ordered.coalesce(1)
     (
-        df.orderBy(*order_by)
-        .write.mode("overwrite")
+        ordered.write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -201,3 +201,17 @@ def test_ratings_are_split_on_every_comma(spark, run_dir):
     path = _write(run_dir, "ratings.csv", ['"u1,x",bA,4', "u2,bB"])
     rows = [tuple(r) for r in scan_ratings(spark, path).collect()]
     assert rows == [('"u1', 'x"', "bA"), ("u2", "bB", None)]
+
+
+def test_single_file_csv_keeps_order(spark, run_dir):
+    from pyspark.sql import functions as F
+
+    from revlens.sources.sinks import write_ranked_csv
+
+    df = spark.range(0, 500, numPartitions=7).select((F.col("id") * 37 % 500).alias("v"))
+    out = os.path.join(run_dir, "one")
+    write_ranked_csv(df, out, [F.col("v").desc()], single_file=True)
+    parts = [p for p in glob.glob(os.path.join(out, "part-*.csv"))]
+    assert len(parts) == 1
+    _, rows = _read_csv(out)
+    assert [int(r) for r in rows] == list(range(499, -1, -1))
