@@ -34,8 +34,17 @@ def build_session(app_name: str = "revlens", master: str | None = None, conf: di
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) first, then
+    the session's default streaming checkpoint location; both name shared
+    storage on a cluster.
+    """
+    d = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    )
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on the cluster's shared file system"
