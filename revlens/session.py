@@ -13,8 +13,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution (partition coalescing
-# and skew-join splitting), UTC dates, and no web UI.
+# and skew-join splitting), UTC dates, checkpoint files removed once their
+# data is no longer referenced, and no web UI.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
