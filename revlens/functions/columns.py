@@ -12,10 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The three spellings of a review date that are understood, as Spark
-# datetime patterns: full timestamp, date only, and day-first date.
-DATE_PATTERNS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "dd/MM/yyyy")
-
 # Modulus of the integer hash family: the Mersenne prime 2^31 - 1.
 HASH_PRIME = 2147483647
 
@@ -29,17 +25,6 @@ def contains_text(c: str | Column, text: str) -> Column:
     return _col(c).contains(F.lit(text))
 
 
-def review_timestamp(date: str | Column) -> Column:
-    """Parse a review date in one of :data:`DATE_PATTERNS`; null otherwise.
-
-    Dates without a time are read as midnight.  The result is in the
-    session time zone; see :func:`review_year` and
-    :func:`review_instant_utc` for zone-independent forms.
-    """
-    d = _col(date)
-    return F.coalesce(*[F.try_to_timestamp(d, F.lit(p)) for p in DATE_PATTERNS])
-
-
 def review_year(date: str | Column) -> Column:
     """Calendar year of a review date, or null for an unknown spelling or an
     impossible date; independent of the session time zone."""

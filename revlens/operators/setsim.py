@@ -42,7 +42,7 @@ def _length_compatible(threshold: float):
 
 
 def jaccard_scores(
-    pairs: DataFrame, edges: DataFrame, threshold: float | None = None
+    pairs: DataFrame, edges: DataFrame, prune_below: float | None = None
 ) -> DataFrame:
     """Exact ``similarity`` for every pair of ``(business_id_1, business_id_2)``.
 
@@ -52,13 +52,14 @@ def jaccard_scores(
     intersection.  Every business of a pair has at least one rater, so pairs
     without common raters keep a count of 0 and the pairs are read once.
 
-    With ``threshold`` set, pairs whose set sizes rule out reaching it are
-    dropped before any edge is touched, and only pairs at or above it are
-    returned.  Without it, every pair is scored, 0 included.
+    With ``prune_below`` set, pairs whose set sizes alone rule out reaching
+    that similarity are dropped before any edge is touched (pairs below it
+    may still be returned; see :func:`filter_similarity`).  Without it, every
+    pair is scored, 0 included.
     """
     sized = _with_sizes(pairs, set_sizes(edges))
-    if threshold is not None:
-        sized = sized.filter(_length_compatible(threshold))
+    if prune_below is not None:
+        sized = sized.filter(_length_compatible(prune_below))
     first_is_small = F.col("n_1") <= F.col("n_2")
     oriented = sized.select(
         "business_id_1",
@@ -76,14 +77,11 @@ def jaccard_scores(
         .groupBy("business_id_1", "business_id_2", "n_1", "n_2")
         .agg(F.count("hit").alias("n_common"))
     )
-    scored = counted.select(
+    return counted.select(
         "business_id_1",
         "business_id_2",
         (F.col("n_common") / (F.col("n_1") + F.col("n_2") - F.col("n_common"))).alias("similarity"),
     )
-    if threshold is not None:
-        scored = scored.filter(F.col("similarity") >= F.lit(threshold))
-    return scored
 
 
 def filter_similarity(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -143,4 +141,4 @@ def all_pairs_at_least(
         .select("business_id_1", "business_id_2")
         .distinct()
     )
-    return jaccard_scores(candidates, edges, threshold)
+    return filter_similarity(jaccard_scores(candidates, edges, prune_below=threshold), threshold)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from revlens.operators import minhash as mh
 from revlens.operators.components import connected_components
 from revlens.operators.relational import drop_header_rows, sort_by_key
-from revlens.operators.setsim import all_pairs_at_least, jaccard_scores
+from revlens.operators.setsim import all_pairs_at_least, filter_similarity, jaccard_scores
 from revlens.plans.common import ratings_table
 from revlens.session import reliable_checkpoint
 
@@ -61,7 +61,8 @@ def similar_businesses(ratings: DataFrame, threshold: float = THRESHOLD) -> Data
     edges = mh.rater_edges(ratings)
     sigs = reliable_checkpoint(mh.minhash_signatures(mh.hash_members(edges)))
     pairs = mh.candidate_pairs(mh.lsh_bands(sigs))
-    return sort_by_key(jaccard_scores(pairs, edges, threshold), PAIR_KEYS)
+    scored = jaccard_scores(pairs, edges, prune_below=threshold)
+    return sort_by_key(filter_similarity(scored, threshold), PAIR_KEYS)
 
 
 def similar_businesses_exact(ratings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from revlens.functions.columns import contains_text, review_year
 from revlens.operators.relational import (
     count_by_key,
+    filter_contains,
     fold_top_list,
     mean_by_key,
     project_required,
@@ -78,7 +79,7 @@ def validate_reviews(reviews: DataFrame) -> DataFrame:
 
 def reviews_in_year(reviews: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Review rows whose date text contains the year."""
-    return reviews.filter(contains_text("date", str(year))).select(*REQUIRED_REVIEW_FIELDS)
+    return filter_contains(reviews, "date", str(year)).select(*REQUIRED_REVIEW_FIELDS)
 
 
 def review_summary(reviews: DataFrame, year: int = DEFAULT_YEAR, k: int = DEFAULT_K) -> DataFrame:
