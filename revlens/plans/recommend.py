@@ -39,6 +39,7 @@ ROUNDS = 2
 HOLDOUT_BUCKETS = 5  # one bucket of five, about 20 % of pairs, is held out
 TOP_N = 5
 HOT_POSITIONS = 10_000  # rows of the broadcast slice of the business ranking
+POSITION_CHUNK = 100_000  # candidate positions expanded by one row
 SIMILARITY_THRESHOLD = 0.5
 
 
@@ -175,7 +176,27 @@ def item_similarity_predictions(ratings: DataFrame) -> DataFrame:
     return neighbourhood_predictions(pairs, model, similar_neighbours(ratings))
 
 
-def recommend_businesses(ratings: DataFrame, n: int = TOP_N, hot_positions: int = HOT_POSITIONS) -> DataFrame:
+def candidate_positions(per_user: DataFrame, n: int, chunk: int) -> DataFrame:
+    """Rows (user_id, position) for positions 1..d+n of every user.
+
+    Positions are produced in chunks of ``chunk``: the chunk rows of a user
+    who rated a large share of all businesses are spread by a shuffle before
+    each expands, so no task generates one user's whole range.
+    """
+    last = F.col("d") + F.lit(n)
+    chunks = per_user.select(
+        "user_id", "d", F.explode(F.sequence(F.lit(0), F.floor((last - 1) / chunk))).alias("chunk")
+    ).repartition("user_id", "chunk")
+    first = F.col("chunk") * chunk + 1
+    return chunks.select(
+        "user_id",
+        F.explode(F.sequence(first, F.least(first + chunk - 1, last))).alias("position"),
+    )
+
+
+def recommend_businesses(
+    ratings: DataFrame, n: int = TOP_N, hot_positions: int = HOT_POSITIONS, chunk: int = POSITION_CHUNK
+) -> DataFrame:
     """For every user, the ``n`` unrated businesses with the highest predicted rating:
     user_id, rank, business_id, prediction."""
     pairs = rating_pairs(ratings)
@@ -184,9 +205,7 @@ def recommend_businesses(ratings: DataFrame, n: int = TOP_N, hot_positions: int
     ranked = global_rank(model.businesses, order, rank_col="position")
     rated = pairs.join(ranked.select("business_id", "position"), "business_id").select("user_id", "position")
     per_user = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("d"))
-    positions = per_user.select(
-        "user_id", F.explode(F.sequence(F.lit(1), F.col("d") + F.lit(n))).alias("position")
-    )
+    positions = candidate_positions(per_user, n, chunk)
     open_positions = positions.join(rated, ["user_id", "position"], "left_anti")
     chosen = top_k_per_group(
         open_positions.withColumn("neg", -F.col("position")), ["user_id"], "neg", "position", n

@@ -45,11 +45,11 @@ def test_global_rank_is_dense_and_ordered(spark):
     assert all(r["rank"] == 1000 - r["v"] for r in rows)
 
 
-@pytest.mark.parametrize("hot", [R.HOT_POSITIONS, 3])
-def test_recommendations_equal_brute_force(spark, sf01, hot):
+@pytest.mark.parametrize("hot,chunk", [(R.HOT_POSITIONS, R.POSITION_CHUNK), (3, 2)])
+def test_recommendations_equal_brute_force(spark, sf01, hot, chunk):
     ratings = ratings_table(spark, sf01)
     got = {}
-    for r in R.recommend_businesses(ratings, hot_positions=hot).collect():
+    for r in R.recommend_businesses(ratings, hot_positions=hot, chunk=chunk).collect():
         got.setdefault(r["user_id"], []).append((r["rank"], r["business_id"]))
     pairs = R.rating_pairs(ratings)
     model = R.fit_bias_model(pairs)
@@ -106,3 +106,11 @@ def test_item_similarity_equals_brute_force(spark, odd):
     assert set(got) == set(want)
     for k, (p, n) in want.items():
         assert abs(got[k][0] - p) < 1e-9 and got[k][1] == n
+
+
+def test_candidate_positions_cover_each_range_once(spark):
+    per_user = spark.createDataFrame([("a", 0), ("b", 7), ("c", 1)], "user_id string, d bigint")
+    for chunk in (1, 3, 100):
+        got = sorted((r["user_id"], r["position"]) for r in R.candidate_positions(per_user, 5, chunk).collect())
+        want = sorted((u, p) for u, d in (("a", 0), ("b", 7), ("c", 1)) for p in range(1, d + 6))
+        assert got == want
