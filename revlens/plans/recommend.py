@@ -116,9 +116,10 @@ def fit_bias_model(train: DataFrame, lam: float = LAMBDA, rounds: int = ROUNDS)
         users = with_b.groupBy("user_id").agg(
             (F.sum(F.col("r") - F.coalesce("b_business", F.lit(0.0))) / (F.count(F.lit(1)) + lam)).alias("b_user")
         )
-    # The fitted offsets are small next to the ratings; materialising them
-    # keeps every later use from replaying the alternating rounds.
-    return BiasModel(mu_df, reliable_checkpoint(users), businesses)
+    # The business offsets of the last round are materialised, so later uses
+    # never replay the alternating rounds; the user offsets are a single
+    # aggregation on top of them.
+    return BiasModel(mu_df, users, businesses)
 
 
 def rating_model(ratings: DataFrame, model_path: str | None = None) -> DataFrame:
