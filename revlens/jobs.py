@@ -53,18 +53,21 @@ def city_ratings_job(spark: SparkSession, reviews_path: str, businesses_path: st
     write_ranked_csv(city_ratings(reviews, businesses), output_path, measure_desc_key_asc("stars", "city"))
 
 
-def compare_layouts_job(spark: SparkSession, reviews_path: str, report_path: str, n_partition: int = 40) -> None:
-    """Partition counts and sizes as read and after placement by business id.
+def compare_layouts_job(
+    spark: SparkSession, reviews_path: str, report_path: str, n_partition: int = 40, by: str = "prefix"
+) -> None:
+    """Partition counts and sizes as read and after placement by business id
+    (its first character, or with ``by="key"`` a hash of the whole id).
 
     Fails if the top ten businesses differ between the two layouts.
     """
     # Cached as read, so the "default" layout is the input's own split.
     with persisted(scan_reviews(spark, reviews_path).select("business_id")) as reviews:
-        first, second = top_businesses_by_layout(reviews, n_partition)
+        first, second = top_businesses_by_layout(reviews, n_partition, by=by)
         a, b = first.collect(), second.collect()
         if a != b:
             raise AssertionError(f"top businesses differ between layouts: {a} != {b}")
-        rows = compare_layouts(reviews, n_partition)
+        rows = compare_layouts(reviews, n_partition, by=by)
 
         def layout(name: str):
             return (

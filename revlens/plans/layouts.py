@@ -50,9 +50,12 @@ def compare_layouts(
     return default.unionByName(customized)
 
 
-def top_businesses_by_layout(reviews: DataFrame, n: int = DEFAULT_PARTITIONS, key: str = "business_id"):
-    """Top businesses on the input layout and on the prefix layout."""
-    return top_businesses(reviews), top_businesses(repartition_by_prefix(reviews, n, key))
+def top_businesses_by_layout(
+    reviews: DataFrame, n: int = DEFAULT_PARTITIONS, key: str = "business_id", by: str = "prefix"
+):
+    """Top businesses on the input layout and on the customized layout."""
+    placed = repartition_by_prefix(reviews, n, key) if by == "prefix" else repartition_by_key(reviews, n, key)
+    return top_businesses(reviews), top_businesses(placed)
 
 
 def prefix_layout_profile(reviews: DataFrame, n: int = DEFAULT_PARTITIONS) -> DataFrame:
