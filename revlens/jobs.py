@@ -2,8 +2,10 @@
 
 Each function takes a session and paths, reads the interchange formats with
 declared schemas (JSON Lines for reviews and businesses, a positional CSV
-for ratings), runs one job and writes its result, replacing any earlier or
-partial output.  ``python -m revlens <job> ...`` runs them from a shell.
+for ratings), runs one job and writes its result as a new version under the
+output path; the newest complete version supersedes any earlier or partial
+output, and nothing is deleted (see :mod:`revlens.sources.storage`).
+``python -m revlens <job> ...`` runs them from a shell.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from revlens.sources.files import scan_businesses, scan_ratings, scan_review_fee
 from revlens.sources.schemas import REQUIRED_REVIEW_FIELDS, REVIEW_COLUMNS
 from revlens.sources.sinks import pairs_as_json_lists, write_json_report, write_ranked_csv, write_table
 from revlens.session import persisted
-from revlens.streaming.changelog import committed_epochs, epoch_path
+from revlens.streaming.changelog import committed_epochs, epoch_path, write_epoch
 
 
 def review_summary_job(spark: SparkSession, reviews_path: str, report_path: str, year: int = 2018, k: int = 10) -> None:
@@ -114,12 +116,14 @@ class FeedStore:
     Version ``N`` holds the winning feed version per review id among the
     batches it applied, their quarantine lines, and the list of all batch
     ids applied so far.  The batch list is written last; a version counts
-    only once it is complete, so a crash mid-run leaves the previous version
-    in force and the rerun redoes the same batches.  The delta is the latest
-    version per review id across committed versions (latest-wins is
-    associative, so each run writes only what it applied), and every row
-    keeps its (loaded_at, line_id): applying a batch twice changes nothing,
-    so a rerun can neither skip nor double-apply a batch.
+    only once it is committed, so a crash mid-run leaves the previous
+    version in force and the rerun redoes the same batches, writing a newer
+    attempt at version ``N`` (nothing is deleted; the newest committed
+    attempt wins).  The delta is the latest version per review id across
+    committed versions (latest-wins is associative, so each run writes only
+    what it applied), and every row keeps its (loaded_at, line_id):
+    applying a batch twice changes nothing, so a rerun can neither skip nor
+    double-apply a batch.
     """
 
     def __init__(self, root: str):
@@ -132,34 +136,32 @@ class FeedStore:
         versions = committed_epochs(spark, self._dir("batches"))
         return versions[-1] if versions else None
 
-    def _read(self, spark: SparkSession, part: str, version: int) -> DataFrame:
-        return spark.read.parquet(epoch_path(self._dir(part), version))
+    def _path(self, spark: SparkSession, part: str, version: int) -> str:
+        return epoch_path(spark, self._dir(part), version)
 
     def ingest(self, spark: SparkSession, feed: DataFrame) -> int | None:
         """Apply every feed batch not applied yet; returns the new version."""
         current = self.current_version(spark)
         pending = feed
         if current is not None:
-            applied = self._read(spark, "batches", current)
+            applied = spark.read.parquet(self._path(spark, "batches", current))
             pending = feed.join(applied, "batch_id", "left_anti")
         new_batches = pending.select("batch_id").distinct()
         if new_batches.isEmpty():
             return current
         version = 0 if current is None else current + 1
         classified = feed_ops.classify_feed(pending)
-        feed_ops.quarantine_rows(classified).write.mode("overwrite").parquet(
-            epoch_path(self._dir("quarantine"), version)
-        )
-        winners = feed_ops.latest_versions(feed_ops.valid_versions(classified))
-        winners.write.mode("overwrite").parquet(epoch_path(self._dir("delta"), version))
+        write_epoch(feed_ops.quarantine_rows(classified), self._dir("quarantine"), version)
+        write_epoch(feed_ops.latest_versions(feed_ops.valid_versions(classified)), self._dir("delta"), version)
         batches = new_batches
         if current is not None:
-            batches = batches.unionByName(self._read(spark, "batches", current)).distinct()
-        batches.write.mode("overwrite").parquet(epoch_path(self._dir("batches"), version))
+            applied = spark.read.parquet(self._path(spark, "batches", current))
+            batches = batches.unionByName(applied).distinct()
+        write_epoch(batches, self._dir("batches"), version)
         return version
 
     def _committed(self, spark: SparkSession, part: str) -> list[str]:
-        return [epoch_path(self._dir(part), v) for v in committed_epochs(spark, self._dir("batches"))]
+        return [self._path(spark, part, v) for v in committed_epochs(spark, self._dir("batches"))]
 
     def delta(self, spark: SparkSession) -> DataFrame:
         """Winning feed version per review id over all committed versions."""

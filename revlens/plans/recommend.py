@@ -33,6 +33,7 @@ from revlens.operators.setsim import all_pairs_at_least
 from revlens.plans.common import ratings_table
 from revlens.plans.similarity import load_ratings
 from revlens.session import reliable_checkpoint
+from revlens.sources.storage import latest_complete, new_version_path
 
 LAMBDA = 3.0
 ROUNDS = 2
@@ -83,17 +84,25 @@ class BiasModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         return self.score(pairs).withColumn("prediction", _clip(F.col("score"))).drop("score")
 
-    def save(self, path: str) -> None:
-        self.mu.write.mode("overwrite").parquet(f"{path}/mu")
-        self.users.write.mode("overwrite").parquet(f"{path}/users")
-        self.businesses.write.mode("overwrite").parquet(f"{path}/businesses")
+    def save(self, path: str) -> str:
+        """Save as a new version under ``path`` (the business table, written
+        last, marks it complete); returns the version folder."""
+        out = new_version_path(path)
+        self.mu.write.mode("errorifexists").parquet(f"{out}/mu")
+        self.users.write.mode("errorifexists").parquet(f"{out}/users")
+        self.businesses.write.mode("errorifexists").parquet(f"{out}/businesses")
+        return out
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> BiasModel:
+        """The newest complete model saved under ``path``."""
+        out = latest_complete(spark, path, marker="businesses")
+        if out is None:
+            raise FileNotFoundError(f"no saved model under {path}")
         return BiasModel(
-            spark.read.parquet(f"{path}/mu"),
-            spark.read.parquet(f"{path}/users"),
-            spark.read.parquet(f"{path}/businesses"),
+            spark.read.parquet(f"{out}/mu"),
+            spark.read.parquet(f"{out}/users"),
+            spark.read.parquet(f"{out}/businesses"),
         )
 
 

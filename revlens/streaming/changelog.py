@@ -1,11 +1,12 @@
-"""Exactly-once sinks for streaming aggregations.
+"""Exactly-once, write-once sinks for streaming micro-batches.
 
 ``foreachBatch`` hands every micro-batch an epoch id that Spark reuses when
-it replays a batch after a failure.  Each epoch is written to its own
-folder with overwrite, so a replay replaces its earlier attempt instead of
-adding to it.  Readers take, for every key, the row of the latest epoch.
-Folders are listed through the Hadoop file-system API, so any shared file
-system the cluster uses works.
+it replays a batch after a failure.  Each attempt at an epoch is written to
+a new folder ``<root>/epoch=<id>/attempt=<time>-<random>``; an attempt
+counts once committed, and readers take the newest committed attempt of
+each epoch.  A replayed epoch therefore supersedes its earlier attempt
+without anything being deleted, and a replay never adds to the result.
+Readers take, for every key, the row of the latest epoch that changed it.
 """
 
 from __future__ import annotations
@@ -16,58 +17,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.session import checkpoint_dir
+from revlens.sources.storage import latest_complete, new_version_path, subfolders
 
 EPOCH = "epoch"
+ATTEMPT = "attempt"
 
 
-def epoch_path(root: str, epoch_id: int) -> str:
+def _epoch_root(root: str, epoch_id: int) -> str:
     return f"{root.rstrip('/')}/{EPOCH}={epoch_id}"
 
 
+def write_epoch(df: DataFrame, root: str, epoch_id: int) -> str:
+    """Write one attempt at an epoch; returns its folder."""
+    out = new_version_path(_epoch_root(root, epoch_id), ATTEMPT)
+    df.write.mode("errorifexists").parquet(out)
+    return out
+
+
 def epoch_writer(root: str):
-    """A ``foreachBatch`` function writing each micro-batch to its epoch folder."""
+    """A ``foreachBatch`` function writing each micro-batch as an attempt at its epoch."""
 
     def write(df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(epoch_path(root, epoch_id))
+        write_epoch(df, root, epoch_id)
 
     return write
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def epoch_path(spark: SparkSession, root: str, epoch_id: int) -> str | None:
+    """The newest committed attempt at ``epoch_id``, or None."""
+    return latest_complete(spark, _epoch_root(root, epoch_id), ATTEMPT)
 
 
 def committed_epochs(spark: SparkSession, root: str) -> list[int]:
-    """Epochs whose folder holds a completed write (a ``_SUCCESS`` marker)."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{EPOCH}="):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
+    """Epochs with at least one committed attempt, ascending."""
+    epochs = sorted(int(e) for e in subfolders(spark, root, EPOCH))
+    return [e for e in epochs if epoch_path(spark, root, e) is not None]
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.getFileStatus(p).isDirectory()
-
-
-def read_epochs(spark: SparkSession, root: str) -> DataFrame:
-    """All epoch folders as one frame with an ``epoch`` column."""
-    return spark.read.option("basePath", root).parquet(
-        *[epoch_path(root, e) for e in committed_epochs(spark, root)]
-    )
+def read_epochs(spark: SparkSession, root: str, epochs: list[int] | None = None) -> DataFrame:
+    """The chosen attempt of every committed epoch (or of ``epochs``), with an ``epoch`` column."""
+    if epochs is None:
+        epochs = committed_epochs(spark, root)
+    paths = [epoch_path(spark, root, e) for e in epochs]
+    return spark.read.option("basePath", root).parquet(*paths).drop(ATTEMPT)
 
 
 def read_latest_per_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
@@ -83,7 +75,7 @@ def read_latest_per_key(spark: SparkSession, root: str, keys: list[str]) -> Data
 def read_last_epoch(spark: SparkSession, root: str) -> DataFrame:
     """The full output of the latest committed epoch."""
     epochs = committed_epochs(spark, root)
-    return spark.read.parquet(epoch_path(root, epochs[-1]))
+    return spark.read.parquet(epoch_path(spark, root, epochs[-1]))
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

@@ -2,9 +2,10 @@
 
 The review table is kept as an immutable base plus a *delta*: the winning
 feed version of every review id fed so far.  Choosing the latest version is
-associative, so every micro-batch writes only its own winners, to the
-folder of its epoch (overwrite, so a replayed epoch rewrites the same
-folder); readers take the latest version per review id across epochs.  The
+associative, so every micro-batch writes only its own winners, as an
+attempt at its epoch (a replayed epoch writes a new attempt that
+supersedes the old one; nothing is deleted); readers take the latest
+version per review id across epochs.  The
 write per micro-batch grows with the batch, not with the feed so far or
 the review table.  Bad lines go to the quarantine folder of the epoch.
 Reading the table is ``apply_versions(base, delta)``; folding the delta
@@ -30,15 +31,17 @@ from revlens.plans.common import businesses_table, reviews_table
 from revlens.plans.feed import FEED_CLASSIFIED_SQL
 from revlens.sources.files import table_path
 from revlens.sources.schemas import QUARANTINE_SCHEMA
+from revlens.sources.sinks import write_table
+from revlens.sources.storage import latest_complete
 from revlens.streaming.changelog import (
     committed_epochs,
     epoch_path,
     epoch_writer,
-    exists,
     read_epochs,
     read_latest_per_key,
     run_folder,
     run_to_end,
+    write_epoch,
 )
 from revlens.streaming.sources import stream_feed
 
@@ -60,22 +63,22 @@ class FeedUpsert:
         spark = batch.sparkSession
         classified = classify_feed(batch).persist()
         try:
-            quarantine_rows(classified).write.mode("overwrite").parquet(epoch_path(self.quarantine_dir, epoch_id))
-            winners = latest_versions(valid_versions(classified))
-            winners.write.mode("overwrite").parquet(epoch_path(self.delta_dir, epoch_id))
+            write_epoch(quarantine_rows(classified), self.quarantine_dir, epoch_id)
+            write_epoch(latest_versions(valid_versions(classified)), self.delta_dir, epoch_id)
         finally:
             classified.unpersist()
         if self.businesses is not None and self.base is not None:
             ranking = city_ratings_with_delta(
                 self._base_sums(spark), self.base, self.current_delta(spark), self.businesses
             )
-            ranking.write.mode("overwrite").parquet(epoch_path(self.ranking_dir, epoch_id))
+            write_epoch(ranking, self.ranking_dir, epoch_id)
 
     def _base_sums(self, spark: SparkSession) -> DataFrame:
-        """Per-business star sums of the base table, computed once per run folder."""
-        if not exists(spark, f"{self.base_sums_dir}/_SUCCESS"):
-            per_business_stars(self.base).write.mode("overwrite").parquet(self.base_sums_dir)
-        return spark.read.parquet(self.base_sums_dir)
+        """Per-business star sums of the base table, computed once per state folder."""
+        path = latest_complete(spark, self.base_sums_dir)
+        if path is None:
+            path = write_table(per_business_stars(self.base), self.base_sums_dir)
+        return spark.read.parquet(path)
 
     def current_delta(self, spark: SparkSession) -> DataFrame | None:
         """Latest version per review id over every committed epoch."""
@@ -96,7 +99,7 @@ class FeedUpsert:
         """The city ranking after the latest epoch (the base's ranking before any)."""
         epochs = committed_epochs(spark, self.ranking_dir)
         if epochs:
-            ranking = spark.read.parquet(epoch_path(self.ranking_dir, epochs[-1]))
+            ranking = spark.read.parquet(epoch_path(spark, self.ranking_dir, epochs[-1]))
         else:
             ranking = city_ratings(self.base, self.businesses)
         return ranking.orderBy(*measure_desc_key_asc("stars", "city"))

@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.sources.schemas import FEED_SCHEMA, REVIEW_SCHEMA
-from revlens.streaming.changelog import is_directory
+from revlens.sources.storage import is_directory
 
 
 def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -61,7 +61,15 @@ def run_dir(scratch):
     return d
 
 
+def _current(folder):
+    """The newest committed output version written under ``folder``."""
+    done = sorted(d for d in glob.glob(os.path.join(folder, "run=*")) if os.path.exists(os.path.join(d, "_SUCCESS")))
+    assert done, folder
+    return done[-1]
+
+
 def _read_json_report(folder):
+    folder = _current(folder)
     parts = [p for p in glob.glob(os.path.join(folder, "part-*")) if os.path.getsize(p) > 0]
     assert len(parts) == 1
     lines = open(parts[0], encoding="utf-8").read().splitlines()
@@ -70,6 +78,7 @@ def _read_json_report(folder):
 
 
 def _read_csv(folder):
+    folder = _current(folder)
     rows = []
     for p in sorted(glob.glob(os.path.join(folder, "part-*.csv"))):
         lines = open(p, encoding="utf-8").read().splitlines()
@@ -82,7 +91,9 @@ def test_review_summary_report(spark, run_dir):
     reviews = _write(run_dir, "reviews.json", REVIEWS)
     out = os.path.join(run_dir, "summary")
     jobs.review_summary_job(spark, reviews, out)
-    jobs.review_summary_job(spark, reviews, out)  # a rerun replaces the report
+    first = _current(out)
+    jobs.review_summary_job(spark, reviews, out)  # a rerun supersedes the report
+    assert _current(out) != first and os.path.exists(first)  # nothing was deleted
     rep = _read_json_report(out)
     assert rep["n_review"] == 7 and rep["n_review_2018"] == 4
     assert rep["n_user"] == 4 and rep["n_business"] == 6
@@ -132,7 +143,7 @@ def test_load_ratings_table(spark, run_dir):
     ratings = _write(run_dir, "ratings.csv", RATINGS + ["u7,bF,4\r", "u8,bF,", "u9,bF,4.0"])
     out = os.path.join(run_dir, "ratings_table")
     jobs.load_ratings_job(spark, ratings, out)
-    rows = spark.read.parquet(out).collect()
+    rows = spark.read.parquet(_current(out)).collect()
     assert len(rows) == 16
     by_user = {r["user_id"]: r["stars"] for r in rows if r["business_id"] == "bF"}
     assert by_user == {"u7": 4.0, "u8": None, "u9": 4.0}
@@ -192,7 +203,7 @@ def test_stream_review_feed_job(spark, sf01, run_dir):
     jobs.stream_review_feed_job(
         spark, feed_dir, reviews_json, os.path.join(run_dir, "state"), os.path.join(run_dir, "ckpt"), out
     )
-    assert_same(spark.read.parquet(out), sf01, INGEST_REVIEW_FEED_SQL)
+    assert_same(spark.read.parquet(_current(out)), sf01, INGEST_REVIEW_FEED_SQL)
 
 
 def test_ratings_are_split_on_every_comma(spark, run_dir):
@@ -210,8 +221,9 @@ def test_single_file_csv_keeps_order(spark, run_dir):
 
     df = spark.range(0, 500, numPartitions=7).select((F.col("id") * 37 % 500).alias("v"))
     out = os.path.join(run_dir, "one")
-    write_ranked_csv(df, out, [F.col("v").desc()], single_file=True)
-    parts = [p for p in glob.glob(os.path.join(out, "part-*.csv"))]
+    written = write_ranked_csv(df, out, [F.col("v").desc()], single_file=True)
+    assert written == _current(out)
+    parts = [p for p in glob.glob(os.path.join(written, "part-*.csv"))]
     assert len(parts) == 1
     _, rows = _read_csv(out)
     assert [int(r) for r in rows] == list(range(499, -1, -1))
