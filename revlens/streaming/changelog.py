@@ -48,17 +48,24 @@ def epoch_path(spark: SparkSession, root: str, epoch_id: int) -> str | None:
     return latest_complete(spark, _epoch_root(root, epoch_id), ATTEMPT)
 
 
+def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """Epoch id -> newest committed attempt, for every epoch that has one."""
+    chosen = {}
+    for e in sorted(int(x) for x in subfolders(spark, root, EPOCH)):
+        path = epoch_path(spark, root, e)
+        if path is not None:
+            chosen[e] = path
+    return chosen
+
+
 def committed_epochs(spark: SparkSession, root: str) -> list[int]:
     """Epochs with at least one committed attempt, ascending."""
-    epochs = sorted(int(e) for e in subfolders(spark, root, EPOCH))
-    return [e for e in epochs if epoch_path(spark, root, e) is not None]
+    return list(committed_attempts(spark, root))
 
 
-def read_epochs(spark: SparkSession, root: str, epochs: list[int] | None = None) -> DataFrame:
-    """The chosen attempt of every committed epoch (or of ``epochs``), with an ``epoch`` column."""
-    if epochs is None:
-        epochs = committed_epochs(spark, root)
-    paths = [epoch_path(spark, root, e) for e in epochs]
+def read_epochs(spark: SparkSession, root: str) -> DataFrame:
+    """The chosen attempt of every committed epoch, with an ``epoch`` column."""
+    paths = list(committed_attempts(spark, root).values())
     return spark.read.option("basePath", root).parquet(*paths).drop(ATTEMPT)
 
 
@@ -74,8 +81,8 @@ def read_latest_per_key(spark: SparkSession, root: str, keys: list[str]) -> Data
 
 def read_last_epoch(spark: SparkSession, root: str) -> DataFrame:
     """The full output of the latest committed epoch."""
-    epochs = committed_epochs(spark, root)
-    return spark.read.parquet(epoch_path(spark, root, epochs[-1]))
+    attempts = committed_attempts(spark, root)
+    return spark.read.parquet(attempts[max(attempts)])
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
