@@ -11,6 +11,8 @@ Jobs and their arguments:
   rating_model        RATINGS_CSV MODEL_DIR PREDICTIONS_DIR
   ingest_review_feed  REVIEWS_JSONL FEED_TABLE STORE_DIR [TABLE_DIR]
   stream_review_feed  FEED_DIR REVIEWS_JSONL STATE_DIR CHECKPOINT_DIR [TABLE_DIR]
+  fit_rating_model    RATINGS_CSV MODEL_DIR
+  predict_ratings     MODEL_DIR PAIRS_CSV OUTPUT_DIR
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import feed as feed_ops
-from revlens.operators.relational import measure_desc_key_asc, project_required
+from revlens.operators.relational import drop_header_rows, measure_desc_key_asc, project_required
 from revlens.plans.cities import city_ratings
 from revlens.plans.layouts import compare_layouts, top_businesses_by_layout
 from revlens.plans.quality import dedupe_reviews
@@ -103,11 +103,20 @@ def rating_model_job(spark: SparkSession, ratings_path: str, model_path: str, pr
         write_table(rating_model(ratings, model_path), predictions_path)
 
 
-def retrain_full_model(spark: SparkSession, ratings_path: str, model_path: str) -> BiasModel:
-    """Fit on every rating (no hold-out) and save, for serving."""
-    model = fit_bias_model(rating_pairs(scan_ratings(spark, ratings_path)))
-    model.save(model_path)
-    return model
+def fit_rating_model_job(spark: SparkSession, ratings_path: str, model_path: str) -> str:
+    """Fit on every rating (no hold-out) and save a new model version for serving."""
+    with persisted(scan_ratings(spark, ratings_path)) as ratings:
+        return fit_bias_model(rating_pairs(ratings)).save(model_path)
+
+
+def predict_ratings_job(spark: SparkSession, model_path: str, pairs_path: str, output_path: str) -> str:
+    """Serve predictions from the newest saved model, without retraining.
+
+    ``pairs_path`` is a CSV of user_id,business_id read by position.
+    """
+    pairs = scan_ratings(spark, pairs_path).select("user_id", "business_id")
+    pairs = drop_header_rows(pairs)
+    return write_table(BiasModel.load(spark, model_path).predict(pairs), output_path)
 
 
 class FeedStore:
@@ -216,4 +225,6 @@ JOBS = {
     "rating_model": rating_model_job,
     "ingest_review_feed": ingest_review_feed_job,
     "stream_review_feed": stream_review_feed_job,
+    "fit_rating_model": fit_rating_model_job,
+    "predict_ratings": predict_ratings_job,
 }

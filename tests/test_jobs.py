@@ -227,3 +227,15 @@ def test_single_file_csv_keeps_order(spark, run_dir):
     assert len(parts) == 1
     _, rows = _read_csv(out)
     assert [int(r) for r in rows] == list(range(499, -1, -1))
+
+
+def test_fit_then_serve_rating_model(spark, run_dir):
+    ratings = _write(run_dir, "ratings.csv", RATINGS)
+    model = os.path.join(run_dir, "model")
+    jobs.fit_rating_model_job(spark, ratings, model)
+    pairs = _write(run_dir, "pairs.csv", ["user_id,business_id", "u1,bB", "u9,bA", "u2,bZ"])
+    out = os.path.join(run_dir, "predictions")
+    jobs.predict_ratings_job(spark, model, pairs, out)
+    rows = {(r["user_id"], r["business_id"]): r["prediction"] for r in spark.read.parquet(_current(out)).collect()}
+    assert set(rows) == {("u1", "bB"), ("u9", "bA"), ("u2", "bZ")}
+    assert all(1.0 <= p <= 5.0 for p in rows.values())
