@@ -50,8 +50,13 @@ def subfolders(spark: SparkSession, root: str, prefix: str) -> list[str]:
 
 
 def new_version_path(root: str, prefix: str = "run") -> str:
-    """A folder under ``root`` that no earlier write used; names sort by time."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    """A folder under ``root`` that no earlier write used.
+
+    Names start with the UTC time to the nanosecond in fixed width, so their
+    string order is their time order; a random suffix keeps them unique.
+    """
+    ns = time.time_ns()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(ns // 1_000_000_000)) + f".{ns % 1_000_000_000:09d}"
     return f"{root.rstrip('/')}/{prefix}={stamp}-{uuid.uuid4().hex[:12]}"
 
 
