@@ -24,6 +24,7 @@ from revlens.operators.pairs import TARGET_GROUP_ROWS, pairs_sharing_key
 from revlens.operators.relational import drop_header_rows
 
 NUM_HASHES = 150
+HASH_GROUP = 50  # hash functions evaluated per expanded row
 BANDS = 75
 ROWS_PER_BAND = 2
 SEED = 42
@@ -64,20 +65,41 @@ def member_sets(edges: DataFrame) -> DataFrame:
 
 
 def minhash_signatures(
-    hashed: DataFrame, num_hashes: int = NUM_HASHES, seed: int = SEED
+    hashed: DataFrame, num_hashes: int = NUM_HASHES, seed: int = SEED, group_size: int = HASH_GROUP
 ) -> DataFrame:
     """``(business_id, signature ARRAY<BIGINT>)`` with ``num_hashes`` minima.
 
-    The hash functions are literal SQL expressions (one per function), so
-    building the plan costs one call per function instead of one per node.
+    Whole-stage code generation stops at 100 output fields, so the hash
+    functions are evaluated in groups of ``group_size``: every edge is
+    expanded into one row per group, carrying that group's coefficients as
+    literal arrays, and minima are taken per (business, group) — a narrow,
+    code-generated aggregation with a map-side partial phase.  The groups
+    of a business are then concatenated in order.
     """
+    coeffs = hash_coefficients(num_hashes, seed)
+    groups = [coeffs[i : i + group_size] for i in range(0, num_hashes, group_size)]
+    width = max(len(g) for g in groups)
+    # pad the last group with a repeat of its first function; sliced off below
+    padded = [g + [g[0]] * (width - len(g)) for g in groups]
+
+    def literal_group(gi: int, g: list[tuple[int, int]]) -> str:
+        a = ", ".join(f"{v}L" for v, _ in g)
+        b = ", ".join(f"{v}L" for _, v in g)
+        return f"named_struct('g', {gi}, 'a', array({a}), 'b', array({b}))"
+
+    per_group = F.expr("array(" + ", ".join(literal_group(gi, g) for gi, g in enumerate(padded)) + ")")
+    expanded = hashed.select("business_id", "member_hash", F.explode(per_group).alias("c"))
     mins = [
-        F.expr(f"min(pmod({a} * member_hash + {b}, {HASH_PRIME})) AS h{i}")
-        for i, (a, b) in enumerate(hash_coefficients(num_hashes, seed))
+        F.expr(f"min(pmod(c.a[{j}] * member_hash + c.b[{j}], {HASH_PRIME})) AS m{j}") for j in range(width)
     ]
-    per_business = hashed.groupBy("business_id").agg(*mins)
-    columns = ", ".join(f"h{i}" for i in range(num_hashes))
-    return per_business.select("business_id", F.expr(f"array({columns}) AS signature"))
+    per_business_group = expanded.groupBy("business_id", F.col("c.g").alias("g")).agg(*mins)
+    values = ", ".join(f"m{j}" for j in range(width))
+    slices = per_business_group.select("business_id", F.expr(f"named_struct('g', g, 'v', array({values})) AS s"))
+    return slices.groupBy("business_id").agg(
+        F.slice(
+            F.flatten(F.transform(F.array_sort(F.collect_list("s")), lambda s: s["v"])), 1, num_hashes
+        ).alias("signature")
+    )
 
 
 def lsh_bands(signatures: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:

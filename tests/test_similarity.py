@@ -82,3 +82,10 @@ def test_estimates_within_error_bounds(spark, request, which):
     assert max(errors) <= 0.25
     assert sum(errors) / len(errors) <= 0.06
     assert all(abs(r["estimate"] * 150 - round(r["estimate"] * 150)) < 1e-9 for r in rows)
+
+
+def test_signature_grouping_does_not_change_values(spark, odd):
+    hashed = mh.hash_members(mh.rater_edges(ratings_table(spark, odd)))
+    base = sorted(spark_rows(mh.minhash_signatures(hashed)))
+    for group in (1, 40, 150):
+        assert sorted(spark_rows(mh.minhash_signatures(hashed, group_size=group))) == base
