@@ -7,9 +7,9 @@ digits of MD5 and ``p = 2^31 - 1``; hash function ``i`` maps ``x`` to
 same ``H``.  Every value stays below 2^63, so ANSI arithmetic never
 overflows, and any engine with MD5 can reproduce the signatures.
 
-Signatures are one aggregation with one ``min`` per hash function, so
-Spark combines partial minima map-side: a business holding a large share
-of all edges is reduced inside each task before anything is shuffled.
+Signatures are minima per (business, group of hash functions), so Spark
+combines partial minima map-side: a business holding a large share of all
+edges is reduced inside each task before anything is shuffled.
 """
 
 from __future__ import annotations
