@@ -28,6 +28,8 @@ REVIEWS = [
     '{"review_id":"r7","user_id":"u1","business_id":"b5","stars":5.0,"date":"2015-07-07 19:00:00"}',
 ]
 
+# Directory rows made up for the test: a case variant, an empty city, a city
+# holding a comma and a business without reviews.
 BUSINESSES = [
     '{"business_id":"b1","city":"Ashby"}',
     '{"business_id":"b2","city":"Ashby"}',
@@ -37,6 +39,8 @@ BUSINESSES = [
     '{"business_id":"b6","city":"Dunmore"}',
 ]
 
+# Rating lines made up for the test: a repeated edge, a repeated header
+# row and a line with an extra field.
 RATINGS = [
     "user_id,business_id,stars",
     "u1,bA,5", "u1,bA,2", "u2,bA,4", "u3,bA,3",
