@@ -159,9 +159,12 @@ class FeedStore:
         if new_batches.isEmpty():
             return current
         version = 0 if current is None else current + 1
-        classified = feed_ops.classify_feed(pending)
-        write_epoch(feed_ops.quarantine_rows(classified), self._dir("quarantine"), version)
-        write_epoch(feed_ops.latest_versions(feed_ops.valid_versions(classified)), self._dir("delta"), version)
+        # Both writes read the classification; persisting it parses each line once.
+        with persisted(feed_ops.classify_feed(pending)) as classified:
+            write_epoch(feed_ops.quarantine_rows(classified), self._dir("quarantine"), version)
+            write_epoch(
+                feed_ops.latest_versions(feed_ops.valid_versions(classified)), self._dir("delta"), version
+            )
         batches = new_batches
         if current is not None:
             applied = spark.read.parquet(self._path(spark, "batches", current))
