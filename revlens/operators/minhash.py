@@ -107,9 +107,9 @@ def lsh_bands(signatures: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BA
 
     The band number is part of the bucket's identity.
     """
-    slices = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.slice("signature", b * rows + 1, rows),
+    # one literal slice per band (no lambda), so the explode stays in generated code
+    slices = F.expr(
+        "array(" + ", ".join(f"slice(signature, {b * rows + 1}, {rows})" for b in range(bands)) + ")"
     )
     return signatures.select("business_id", F.posexplode(slices).alias("band", "bucket")).select(
         "business_id", F.col("band").cast("int").alias("band"), "bucket"
