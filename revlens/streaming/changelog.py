@@ -82,6 +82,8 @@ def read_latest_per_key(spark: SparkSession, root: str, keys: list[str]) -> Data
 def read_last_epoch(spark: SparkSession, root: str) -> DataFrame:
     """The full output of the latest committed epoch."""
     attempts = committed_attempts(spark, root)
+    if not attempts:
+        raise FileNotFoundError(f"no committed epoch under {root}")
     return spark.read.parquet(attempts[max(attempts)])
 
 

@@ -24,3 +24,12 @@ def test_latest_complete_skips_partial_versions(spark, scratch):
     partial = new_version_path(root)
     os.makedirs(partial)  # a version whose write never committed
     assert latest_complete(spark, root) == done
+
+
+def test_reading_before_any_epoch_is_a_clear_error(spark, scratch):
+    import pytest
+
+    from revlens.streaming.changelog import read_last_epoch
+
+    with pytest.raises(FileNotFoundError, match="no committed epoch"):
+        read_last_epoch(spark, os.path.join(scratch, "nothing-here"))
