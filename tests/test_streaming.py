@@ -149,3 +149,20 @@ def test_feed_state_before_any_epoch(spark, sf01, scratch):
     assert handler.quarantine(spark).count() == 0
     assert handler.table(spark, reviews).count() == reviews.count()
     assert_same(handler.ranking(spark), sf01, cities.CITY_RATINGS_SQL, ordered=True)
+
+
+def test_feed_reports_survive_restart(spark, sf01, scratch):
+    run, staged, source, names = _stage_in_steps(scratch, "restart-feed-reports", os.path.join(sf01, "review_feed.parquet"), 4)
+    late_out, late_ckpt = os.path.join(run, "late"), os.path.join(run, "late-ckpt")
+    counts_out, counts_ckpt = os.path.join(run, "counts"), os.path.join(run, "counts-ckpt")
+    for cut in (1, 4):
+        for name in names[:cut]:
+            dst = os.path.join(source, name)
+            if not os.path.exists(dst):
+                os.link(os.path.join(staged, name), dst)
+        late = SF.late_reviews(stream_feed(spark, source, max_files_per_trigger=1))
+        SF.run_to_end(late.writeStream.format("parquet").option("path", late_out), late_ckpt)
+        counts = SF.batch_count_updates(stream_feed(spark, source, max_files_per_trigger=1))
+        run_update_stream(counts, counts_out, counts_ckpt)
+    assert_same(spark.read.parquet(late_out), sf01, SF.STREAM_LATE_FEED_REVIEWS_SQL)
+    assert_same(SF.batch_counts_result(spark, counts_out), sf01, SF.STREAM_FEED_BATCH_COUNTS_SQL)
