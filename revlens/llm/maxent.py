@@ -19,9 +19,10 @@ from __future__ import annotations
 import math
 import uuid
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -92,32 +93,43 @@ class Model:
     name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
 
-class _Lexicon(dict):
-    """Numbers the words a worker meets; arrays hold each one's hash, class and known count (-1: rare)."""
+class _Lexicon:
+    """Numbers the words a worker meets, with each one's hash, class and known count (-1: rare)."""
 
     def __init__(self, model: Model):
         self.model = model
-        self.rows: list[tuple[int, int, int]] = []
-
-    def __missing__(self, word: bytes) -> int:
-        m, code = self.model, word_code(word)
-        at = int(np.searchsorted(m.codes, code))
-        count = int(m.counts[at]) if at < len(m.codes) and m.codes[at] == code else -1
-        self.rows.append((code, m.heads.get(code, -1) if code in m.heads else _ending(word), count))
-        self[word] = len(self.rows) - 1
-        return self[word]
+        self.numbers: dict[bytes, int] = defaultdict(count().__next__)
+        self.table = np.zeros((0, 3), np.int64)
+        self._heads = np.array(sorted(model.heads), np.int64)
+        self._head_classes = np.array([model.heads[c] for c in sorted(model.heads)], np.int64)
 
     def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of words, and the table of all words so far."""
-        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return numbers, np.array(self.rows, np.int64).reshape(-1, 3)
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        new = list(islice(self.numbers, len(self.table), None))
+        if new:
+            codes = np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(new)).view(np.int64)
+            head = _found(self._heads, codes)
+            classes = np.where(head >= 0, self._head_classes[head], np.fromiter(map(_ending, new), np.int64, len(new)))
+            known = _found(self.model.codes, codes)
+            counts = np.where(known >= 0, self.model.counts[known], -1) if len(self.model.codes) else np.full(len(new), -1)
+            self.table = np.concatenate([self.table, np.stack([codes, classes, counts], axis=1)])
+        return numbers, self.table
+
+
+def _found(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value stands in an ascending array, -1 where it doesn't."""
+    place = np.searchsorted(ascending, values)
+    inside = place < len(ascending)
+    inside[inside] = ascending[place[inside]] == values[inside]
+    return np.where(inside, place, -1)
 
 
 _lexicons: dict[str, _Lexicon] = {}
 
 
 def _lexicon(model: Model) -> _Lexicon:
-    if model.name not in _lexicons or len(_lexicons[model.name]) > _HELD_WORDS:
+    if model.name not in _lexicons or len(_lexicons[model.name].numbers) > _HELD_WORDS:
         _lexicons.clear()
         _lexicons[model.name] = _Lexicon(model)
     return _lexicons[model.name]
@@ -152,12 +164,14 @@ def _contexts(classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def count_words(texts: DataFrame) -> DataFrame:
     """``code, ending, n``: occurrences of each word in the column ``text`` of bytes, ends included."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter = Counter()
 
         def out() -> pa.RecordBatch:
             words = list(held)
-            columns = [pa.array([word_code(w) for w in words], pa.int64()), pa.array([_ending(w) for w in words], pa.int32()), pa.array(list(held.values()), pa.int64())]
+            codes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+            endings = np.fromiter(map(_ending, words), np.int32, len(words))
+            columns = [pa.array(codes), pa.array(endings), pa.array(list(held.values()), pa.int64())]
             held.clear()
             return pa.RecordBatch.from_arrays(columns, ["code", "ending", "n"])
 
@@ -168,7 +182,7 @@ def count_words(texts: DataFrame) -> DataFrame:
                     yield out()
         yield out()
 
-    parts = texts.mapInArrow(count, "code long, ending int, n long")
+    parts = texts.mapInArrow(tally, "code long, ending int, n long")
     return parts.groupBy("code").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
@@ -265,12 +279,12 @@ def score_texts(docs: DataFrame, model: Model, words: DataFrame) -> DataFrame:
         m = shared.value
         for rows, run, sizes in _chunks(batches):
             numbers, table = _lexicon(m).look_up(run)
-            code, classes, count = table[numbers].T
+            _, classes, times_seen = table[numbers].T
             contexts, place = np.unique(_contexts(classes, sizes), return_inverse=True)
             # in parts, as a batch may hold many contexts
             logs = np.concatenate([class_log_probabilities(m.weights, m.bias, contexts[i : i + (1 << 14)]) for i in range(0, len(contexts), 1 << 14)])
-            tail, rare = classes >= HEADS, count < 0
-            counted = np.log10(np.maximum(count, 0) + 1.0)
+            tail, rare = classes >= HEADS, times_seen < 0
+            counted = np.log10(np.maximum(times_seen, 0) + 1.0)
             model_log = logs[place, classes] / math.log(10) + np.where(tail, counted - np.log10(m.class_sizes[classes]), 0)
             starts = np.cumsum(sizes) - sizes
             base, own = np.add.reduceat(counted, starts) - sizes * each, np.add.reduceat(model_log, starts)

@@ -37,7 +37,7 @@ _HEAD = struct.Struct("<8sIIQQQBqQQ")
 # A block ends with the document that brings it to so many tokens.
 BLOCK_TOKENS = 1 << 21
 # Words whose ids a worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 _TWO_BLANKS = re.compile(r"\s\s")
 
 
@@ -66,29 +66,46 @@ class Encoder:
             and not parts.get("normalizer")
             and all(t["special"] for t in parts.get("added_tokens", ()))
         )
-        self._words = _Words(self._ids)
+        self._model = self._tokenizer.model
+        self._words = _Words(self)
 
-    def _ids(self, text: str) -> bytes:
-        return array("H" if self.width == 2 else "I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def _packed(self, ids: list[int]) -> bytes:
+        return array("H" if self.width == 2 else "I", ids).tobytes()
+
+    def ids(self, text: str) -> bytes:
+        return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def word_ids(self, word: str) -> bytes:
+        """Ids of a word of ASCII letters after a blank, which byte-level models write as one letter of their own."""
+        return self._packed([t.id for t in self._model.tokenize("\u0120" + word)])
 
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
         if not self._by_word or text[0].isspace() or _TWO_BLANKS.search(text):
-            return self._ids(text)
+            return self.ids(text)
         # a line break in front makes the first word like any other that begins a line; its id is cut off
         words = ("\n" + text).replace("\n", " \n").split(" ")[1:]
         return b"".join(map(self._words.__getitem__, words))[self.width :]
 
 
 class _Words(dict):
-    def __init__(self, ids):
-        self._ids = ids
+    """Ids of words as they stand after a blank, or at the start of a line with its break."""
+
+    def __init__(self, encoder: Encoder):
+        self._encoder = encoder
+        self._marks = {mark: encoder.ids(mark) for mark in ".,;:!?"}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        found = self[word] = self._ids(word if word[:1] == "\n" else " " + word)
+        if word[-1:] in self._marks and word[-2:-1].isalpha():  # a mark after a letter is encoded by itself
+            found = self[word[:-1]] + self._marks[word[-1]]
+        elif word.isascii() and word.isalpha():
+            found = self._encoder.word_ids(word)
+        else:
+            found = self._encoder.ids(word if word[:1] == "\n" else " " + word)
+        self[word] = found
         return found
 
 
