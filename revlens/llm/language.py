@@ -22,7 +22,7 @@ from revlens.llm.common import id_remainder, read
 
 PROFILE_NGRAMS = 400
 UNDETERMINED = "und"
-# Characters whose n-grams are counted at once, which bounds memory for very long texts.
+# Characters whose n-grams are counted at once, which bounds memory for very long texts; a word on the cut counts as two.
 _CHUNK = 1 << 20
 # Distinct n-grams a task holds before it passes their counts on.
 _HELD = 1 << 20
@@ -35,12 +35,12 @@ def _letter() -> np.ndarray:
 
 
 def _ngrams(text: str) -> np.ndarray:
-    """Every n-gram of a text as a number: 21 bits a character, 0 for a word's end."""
+    """Every n-gram of a text as a number: 21 bits a character, 1 for a word's end."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4").astype(np.int64)
-    codes = np.concatenate([[0], np.where(_letter()[codes], codes, 0), [0]])
-    codes = codes[(codes != 0) | np.concatenate([[True], codes[:-1] != 0])]
-    one, two = codes[codes != 0], codes[:-1] << 21 | codes[1:]
-    three = (two[:-1] << 21 | codes[2:])[codes[1:-1] != 0]  # never across a word's end
+    codes = np.concatenate([[1], np.where(_letter()[codes], codes, 1), [1]])
+    codes = codes[(codes != 1) | np.concatenate([[True], codes[:-1] != 1])]
+    one, two = codes[codes != 1], codes[:-1] << 21 | codes[1:]
+    three = (two[:-1] << 21 | codes[2:])[codes[1:-1] != 1]  # never across a word's end
     return np.concatenate([one, two, three])
 
 

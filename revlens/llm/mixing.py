@@ -84,7 +84,7 @@ def mix_sources(
     document at most; equal rows stand together.  Documents without a word
     cost nothing and are chosen with those around them.
     """
-    columns = docs.columns
+    columns = [c for c in docs.columns if c != "mix_epoch"]  # an earlier mix's column gives way
     # JSON keeps null apart from any name
     path = F.array(*[c.cast("string") for c in levels.values()])
     tagged = docs.select(
