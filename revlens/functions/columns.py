@@ -25,6 +25,18 @@ def contains_text(c: str | Column, text: str) -> Column:
     return _col(c).contains(F.lit(text))
 
 
+def is_one_json_object(line: str | Column) -> Column:
+    """True where a line of text is exactly one JSON object.
+
+    A JSON reader stops at the end of the first value.  The line is therefore
+    read inside an array and inside an object: no text after the value closes both.
+    """
+    c = _col(line)
+    values = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>")
+    value = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "v string")["v"]
+    return F.coalesce((F.size(values) == 1) & value.startswith("{") & c.rlike(r"^\s*\{"), F.lit(False))
+
+
 def review_year(date: str | Column) -> Column:
     """Calendar year of a review date, or null for an unknown spelling or an
     impossible date; independent of the session time zone."""
@@ -66,9 +78,9 @@ def city_key(city: str | Column) -> Column:
 # Review date spellings as regular expressions with their (year, month,
 # day, hour, minute, second) groups; 0 means the part is absent.
 _DATE_SHAPES = (
-    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
-    (r"^(\d{4})-(\d{2})-(\d{2})$", (1, 2, 3, 0, 0, 0)),
-    (r"^(\d{2})/(\d{2})/(\d{4})$", (3, 2, 1, 0, 0, 0)),
+    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z", (1, 2, 3, 4, 5, 6)),
+    (r"^(\d{4})-(\d{2})-(\d{2})\z", (1, 2, 3, 0, 0, 0)),
+    (r"^(\d{2})/(\d{2})/(\d{4})\z", (3, 2, 1, 0, 0, 0)),
 )
 
 

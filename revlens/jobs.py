@@ -131,8 +131,9 @@ class FeedStore:
     attempt wins).  The delta is the latest version per review id across
     committed versions (latest-wins is associative, so each run writes only
     what it applied), and every row keeps its (loaded_at, line_id):
-    applying a batch twice changes nothing, so a rerun can neither skip nor
-    double-apply a batch.
+    applying a batch twice changes nothing.  Each batch is kept with a
+    fingerprint of the lines it had, and applied again when it comes with others,
+    so a rerun can neither skip a line that came late nor apply one twice.
     """
 
     def __init__(self, root: str):
@@ -149,13 +150,16 @@ class FeedStore:
         return epoch_path(spark, self._dir(part), version)
 
     def ingest(self, spark: SparkSession, feed: DataFrame) -> int | None:
-        """Apply every feed batch not applied yet; returns the new version."""
+        """Apply every feed batch that is new or has other lines than before; returns the new version."""
         current = self.current_version(spark)
+        new_batches = feed.groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("n_lines"), F.bit_xor(F.xxhash64("line_id")).alias("lines")
+        )
         pending = feed
         if current is not None:
             applied = spark.read.parquet(self._path(spark, "batches", current))
-            pending = feed.join(applied, "batch_id", "left_anti")
-        new_batches = pending.select("batch_id").distinct()
+            new_batches = new_batches.join(applied, ["batch_id", "n_lines", "lines"], "left_anti")
+            pending = feed.join(new_batches.select("batch_id"), "batch_id", "left_semi")
         if new_batches.isEmpty():
             return current
         version = 0 if current is None else current + 1
@@ -185,7 +189,8 @@ class FeedStore:
         return feed_ops.apply_versions(base, self.delta(spark))
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(*self._committed(spark, "quarantine"))
+        # a batch applied again brings its lines again
+        return spark.read.parquet(*self._committed(spark, "quarantine")).dropDuplicates(["line_id"])
 
 
 def ingest_review_feed_job(

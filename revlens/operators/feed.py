@@ -1,9 +1,9 @@
 """Parsing, validating and merging the raw review feed.
 
 Each feed line is parsed once into Spark's VARIANT type (JVM-side, no
-Python).  Wrapping the line in ``[`` ``]`` before parsing makes trailing
-text after the object a syntax error, so "exactly one JSON object" is
-checked by the parser itself.  Field types come from ``schema_of_variant``,
+Python), after a check that it is exactly one JSON object
+(:func:`revlens.functions.columns.is_one_json_object`).  An object that repeats
+a field is malformed.  Field types come from ``schema_of_variant``,
 which tells a JSON number from a numeric string.
 
 A valid line carries non-empty string ``review_id``, ``user_id``,
@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.functions.columns import is_one_json_object
 from revlens.sources.schemas import REVIEW_COLUMNS
 
 STRING_FIELDS = ("review_id", "user_id", "business_id", "date")
@@ -46,24 +47,18 @@ def _is_number(type_name: Column) -> Column:
 def classify_feed(feed: DataFrame) -> DataFrame:
     """Feed rows with ``kind`` ('blank', 'invalid', 'valid'), ``reason`` and the
     parsed review fields (null unless valid)."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
     parsed = feed.select(
         "line_id",
         "batch_id",
         "loaded_at",
         F.col("line").rlike(r"^\s*$").alias("blank"),
-        wrapped.alias("w"),
-    ).select(
-        "*",
-        F.size(F.try_variant_get("w", "$", "array<variant>")).alias("n_values"),
-        F.try_variant_get("w", "$[0]", "variant").alias("obj"),
+        F.when(is_one_json_object("line"), F.try_parse_json("line")).alias("obj"),
     )
     obj = F.col("obj")
     types = {f: _field_type(obj, f) for f in REQUIRED_FIELDS}
     strings = {f: F.try_variant_get(obj, f"$.{f}", "string") for f in STRING_FIELDS}
     stars = F.try_variant_get(obj, "$.stars", "double")
 
-    one_object = (F.col("n_values") == 1) & F.schema_of_variant(obj).startswith("OBJECT")
     missing = F.lit(False)
     for f in REQUIRED_FIELDS:
         missing = missing | types[f].isNull() | (types[f] == "VOID")
@@ -76,7 +71,7 @@ def classify_feed(feed: DataFrame) -> DataFrame:
 
     reason = (
         F.when(F.col("blank"), F.lit(None))
-        .when(F.col("w").isNull() | ~one_object, F.lit(MALFORMED))
+        .when(obj.isNull(), F.lit(MALFORMED))
         .when(missing, F.lit(MISSING_FIELD))
         .when(bad_type, F.lit(BAD_TYPE))
         .when(out_of_range, F.lit(OUT_OF_RANGE))

@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 # A group is split once it holds more rows than this; each cell then holds
 # about twice this many rows and a few million pairs.
 TARGET_GROUP_ROWS = 2000
-# Upper bound on salts per group: rows of the hottest group are copied at
-# most MAX_SALTS + 1 times.
-MAX_SALTS = 256
 
 
 def pairs_sharing_key(
@@ -33,7 +30,6 @@ def pairs_sharing_key(
     id_col: str,
     carry: Sequence[str] = (),
     target_rows: int = TARGET_GROUP_ROWS,
-    max_salts: int = MAX_SALTS,
 ) -> DataFrame:
     """Rows ``(id_1, id_2, *carry_1, *carry_2)`` for every pair of distinct ids
     sharing a key, smaller id first (one row per pair and shared key)."""
@@ -42,7 +38,7 @@ def pairs_sharing_key(
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     salts = (
         sizes.filter(F.col("_rows") > target_rows)
-        .select(*keys, F.least(F.ceil(F.col("_rows") / target_rows), F.lit(max_salts)).cast("int").alias("_salts"))
+        .select(*keys, F.ceil(F.col("_rows") / target_rows).cast("int").alias("_salts"))
     )
     tagged = (
         df.join(salts, keys, "left")

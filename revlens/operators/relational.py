@@ -15,27 +15,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.columns import contains_text
+from revlens.session import reliable_checkpoint
 
 
 def project_required(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep ``cols`` and fail, naming the field, if one is missing or null.
 
-    A missing column fails at analysis time; a null value fails the task
-    that meets it.  The check is a filter, so column pruning downstream
-    cannot remove it.
+    A missing column fails at analysis time; a null value fails the task that
+    meets it.  The check is a filter, so that column pruning cannot remove it,
+    and part of each value, so that a later join's own null filter cannot drop
+    the row before it is checked.
     """
     missing = [c for c in cols if c not in df.columns]
     if missing:
         raise ValueError(f"required field(s) missing from input: {', '.join(missing)}")
-    checks = [
-        F.when(F.col(c).isNull(), F.raise_error(F.lit(f"required field '{c}' is missing or null")))
-        .otherwise(F.lit(True))
-        for c in cols
-    ]
-    cond = checks[0]
-    for chk in checks[1:]:
-        cond = cond & chk
-    return df.select(*cols).filter(cond)
+
+    def fail(c: str) -> Column:
+        return F.raise_error(F.lit(f"required field '{c}' is missing or null"))
+
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.when(F.col(c).isNull(), fail(c)).otherwise(F.lit(True))
+    checked = [F.coalesce(F.col(c), fail(c).cast(df.schema[c].dataType)).alias(c) for c in cols]
+    return df.filter(cond).select(*checked)
 
 
 def drop_header_rows(df: DataFrame, col: str = "user_id", header_value: str = "user_id") -> DataFrame:
@@ -128,10 +130,12 @@ def global_rank(df: DataFrame, order: Sequence[Column], n_partitions: int | None
 
     Rows are range-partitioned on the order, numbered within their
     partition, and shifted by the row counts of the partitions before them
-    (a table with one row per partition).
+    (a table with one row per partition).  The placed rows are written out
+    once: range borders come from a sample, which a second reading could draw
+    differently.
     """
     n = n_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    placed = reliable_checkpoint(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
     local = placed.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
     )

@@ -3,7 +3,8 @@ ranking of the updated review table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from revlens.operators.feed import classify_feed, ingest, quarantine_rows
 from revlens.plans.cities import city_ratings
@@ -24,6 +25,36 @@ def city_ratings_after_feed(reviews: DataFrame, feed: DataFrame, businesses: Dat
     return city_ratings(ingest(reviews, feed), businesses)
 
 
+def feed_edit_history(reviews: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every valid feed line as a version of its review, with the stars change it made.
+
+    Versions count by load time, then line.  A line that repeats an earlier one
+    byte for byte is a replay and changes nothing.  Other lines are compared with
+    the latest line before them that is no replay, and the first one with the
+    review table, if its rows of that review agree on stars.
+    """
+    lines = feed.select("line_id", F.sha2("line", 256).alias("digest"))
+    valid = classify_feed(feed).filter(F.col("kind") == "valid").select("review_id", "line_id", "loaded_at", "stars").join(lines, "line_id")
+    before = reviews.groupBy("review_id").agg(F.min("stars").alias("low"), F.max("stars").alias("high"))
+    loaded = Window.partitionBy("review_id").orderBy("loaded_at", "line_id")
+    same = Window.partitionBy("review_id", "digest").orderBy("loaded_at", "line_id")
+    earlier = F.last(F.when(~F.col("is_replay"), F.col("stars")), ignorenulls=True).over(loaded.rowsBetween(Window.unboundedPreceding, -1))
+    known = F.coalesce(earlier, F.when(F.col("low") == F.col("high"), F.col("low")))
+    return (
+        valid.withColumn("is_replay", F.row_number().over(same) > 1)
+        .join(before, "review_id", "left")
+        .select(
+            "review_id", F.row_number().over(loaded).cast("bigint").alias("version"), "line_id", "loaded_at", "stars", "is_replay",
+            F.when(F.col("is_replay"), F.lit(0.0)).otherwise(F.col("stars") - known).alias("stars_change"),
+        )
+        .orderBy("review_id", "version")
+    )
+
+
+def feed_edit_history_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return feed_edit_history(reviews_table(spark, root), feed_table(spark, root))
+
+
 def ingest_review_feed_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return ingest_review_feed(reviews_table(spark, root), feed_table(spark, root))
 
@@ -108,3 +139,22 @@ SELECT b.city, avg(m.stars) AS stars
 FROM merged m JOIN businesses b ON m.business_id = b.business_id
 GROUP BY b.city ORDER BY stars DESC, b.city NULLS LAST
 """
+
+FEED_EDIT_HISTORY_SQL = f"""
+WITH {FEED_CLASSIFIED_SQL},
+valid AS (
+  SELECT line ->> '$.review_id' AS review_id, line_id, loaded_at, (line ->> '$.stars')::DOUBLE AS stars,
+         row_number() OVER (PARTITION BY line ORDER BY loaded_at, line_id) > 1 AS is_replay
+  FROM classified WHERE NOT blank AND reason IS NULL),
+base AS (SELECT review_id, CASE WHEN min(stars) = max(stars) THEN min(stars) END AS stars FROM reviews GROUP BY review_id),
+earlier AS (
+  SELECT v.line_id, max_by(e.stars, struct_pack(a := e.loaded_at, b := e.line_id)) AS stars
+  FROM valid v JOIN valid e ON v.review_id = e.review_id AND NOT e.is_replay
+    AND (e.loaded_at < v.loaded_at OR (e.loaded_at = v.loaded_at AND e.line_id < v.line_id))
+  GROUP BY v.line_id)
+SELECT v.review_id, row_number() OVER (PARTITION BY v.review_id ORDER BY v.loaded_at, v.line_id) AS version,
+       v.line_id, v.loaded_at, v.stars, v.is_replay,
+       CASE WHEN v.is_replay THEN 0 ELSE v.stars - coalesce(e.stars, b.stars) END AS stars_change
+FROM valid v LEFT JOIN earlier e ON v.line_id = e.line_id LEFT JOIN base b ON v.review_id = b.review_id
+ORDER BY v.review_id, version
+"""

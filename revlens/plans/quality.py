@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators.relational import measure_desc_key_asc
+from revlens.operators.relational import count_by_key, measure_desc_key_asc
 from revlens.plans.common import businesses_table, reviews_table
 from revlens.sources.schemas import REVIEW_COLUMNS
 
@@ -107,6 +107,30 @@ def businesses_without_reviews_from_tables(spark: SparkSession, root: str) -> Da
     return businesses_without_reviews(reviews_table(spark, root), businesses_table(spark, root))
 
 
+def business_city_changes(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Cities of businesses whose listings disagree on it, with the review rows at stake.
+
+    Cities are compared as stored, null being one.  ``n_reviews`` is what the
+    business adds to a city's rating, ``n_city_reviews`` what all businesses do.
+    """
+    listed = businesses.groupBy("business_id", "city").agg(F.count(F.lit(1)).alias("n_listings"))
+    rated = listed.join(count_by_key(reviews, "business_id", "n"), "business_id", "left").select(
+        "business_id", "city", "n_listings", F.coalesce(F.col("n") * F.col("n_listings"), F.lit(0)).alias("n_reviews")
+    )
+    cities = rated.groupBy("city").agg(F.sum("n_reviews").alias("n_city_reviews")).withColumnRenamed("city", "_city")
+    disputed = listed.groupBy("business_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2).select("business_id")
+    return (
+        rated.join(disputed, "business_id", "left_semi")
+        .join(cities, F.col("city").eqNullSafe(F.col("_city")))
+        .drop("_city")
+        .orderBy("business_id", "city")
+    )
+
+
+def business_city_changes_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return business_city_changes(businesses_table(spark, root), reviews_table(spark, root))
+
+
 def conflicting_listings_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return conflicting_listings(businesses_table(spark, root))
 
@@ -160,3 +184,13 @@ t AS (SELECT count(*) AS total FROM reviews)
 SELECT c.business_id, c.n, c.n / t.total AS share FROM c, t
 WHERE c.n * 100 >= t.total ORDER BY c.n DESC, c.business_id
 """
+
+BUSINESS_CITY_CHANGES_SQL = """
+WITH listed AS (SELECT business_id, city, count(*) AS n_listings FROM businesses GROUP BY ALL),
+n AS (SELECT business_id, count(*) AS n FROM reviews GROUP BY business_id),
+rated AS (
+  SELECT l.*, coalesce(n.n * l.n_listings, 0) AS n_reviews FROM listed l LEFT JOIN n ON l.business_id = n.business_id)
+SELECT * FROM (SELECT *, sum(n_reviews) OVER (PARTITION BY city)::BIGINT AS n_city_reviews FROM rated)
+WHERE business_id IN (SELECT business_id FROM listed GROUP BY business_id HAVING count(*) >= 2)
+ORDER BY business_id, city NULLS FIRST
+"""

@@ -22,6 +22,7 @@ from revlens.plans.common import ratings_table
 from revlens.session import reliable_checkpoint
 
 THRESHOLD = 0.5
+PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 PAIR_KEYS = ["business_id_1", "business_id_2"]
 
 
@@ -29,11 +30,11 @@ def load_ratings(ratings: DataFrame) -> DataFrame:
     """Typed edges: header rows dropped, rating text trimmed and read as a number.
 
     ``'4'``, ``'4.0'`` and ``'4\\r'`` all give 4.0; empty, null or
-    non-numeric text gives null.  Nothing is deduplicated.
+    non-numeric text, ``NaN`` and ``4d`` included, gives null.  Nothing is deduplicated.
     """
     stars = F.regexp_replace("stars", r"^\s+|\s+$", "")
     return drop_header_rows(ratings).select(
-        "user_id", "business_id", stars.try_cast("double").alias("stars")
+        "user_id", "business_id", F.when(stars.rlike(PLAIN_NUMBER), stars.try_cast("double")).alias("stars")
     )
 
 

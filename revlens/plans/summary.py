@@ -7,6 +7,8 @@ result does not depend on how the input is partitioned.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,29 +87,23 @@ def reviews_in_year(reviews: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
 def review_summary(reviews: DataFrame, year: int = DEFAULT_YEAR, k: int = DEFAULT_K) -> DataFrame:
     """One-row activity report.
 
-    The four counts share one scan (Catalyst expands the three distinct
-    counts into a single aggregation); each leaderboard is a partial
-    aggregation followed by a top-k, folded into an array.  The three parts
-    are combined as scalar subqueries, so no join is needed.
+    Rows per user give both the number of users and the busiest ones, and
+    likewise for businesses, so review ids are the only other distinct count and
+    no row is written more than once for each.  The parts are one row each.
     """
+    per_user, per_business = reviews_per_user(reviews), reviews_per_business(reviews)
     counts = reviews.agg(
-        F.struct(
-            F.count_distinct("review_id").alias("n_review"),
-            F.count_if(contains_text("date", str(year))).alias("n_year"),
-            F.count_distinct("user_id").alias("n_user"),
-            F.count_distinct("business_id").alias("n_business"),
-        ).alias("c")
-    ).scalar()
-    users = top_users(reviews, k).agg(fold_top_list("user_id")).scalar()
-    businesses = top_businesses(reviews, k).agg(fold_top_list("business_id")).scalar()
-    spark = reviews.sparkSession
-    return spark.range(1).select(
-        counts["n_review"].alias("n_review"),
-        counts["n_year"].alias(f"n_review_{year}"),
-        counts["n_user"].alias("n_user"),
-        users.alias(f"top{k}_user"),
-        counts["n_business"].alias("n_business"),
-        businesses.alias(f"top{k}_business"),
+        F.count_distinct("review_id").alias("n_review"), F.count_if(contains_text("date", str(year))).alias(f"n_review_{year}")
+    )
+    parts = [
+        counts,
+        per_user.agg(F.count("user_id").alias("n_user")),
+        top_k(per_user, "n", "user_id", k).agg(fold_top_list("user_id").alias(f"top{k}_user")),
+        per_business.agg(F.count("business_id").alias("n_business")),
+        top_k(per_business, "n", "business_id", k).agg(fold_top_list("business_id").alias(f"top{k}_business")),
+    ]
+    return reduce(DataFrame.crossJoin, parts).select(
+        "n_review", f"n_review_{year}", "n_user", f"top{k}_user", "n_business", f"top{k}_business"
     )
 
 
@@ -146,6 +142,32 @@ def yearly_review_counts(reviews: DataFrame) -> DataFrame:
     )
 
 
+def reviewer_retention(reviews: DataFrame) -> DataFrame:
+    """Of the reviewers who started in a year, how many were active in each later year.
+
+    Every year up to the latest one is listed, those without activity too; rows
+    whose date has no known spelling are left out.
+    """
+    active = reviews.select("user_id", review_year("date").alias("year")).dropna().distinct()
+    cohorts = active.groupBy("user_id").agg(F.min("year").alias("cohort_year"))
+    seen = active.join(cohorts, "user_id").groupBy("cohort_year", "year").agg(F.count(F.lit(1)).alias("n_users"))
+    # from here on a row for each pair of years
+    sizes = seen.filter("cohort_year = year").select("cohort_year", F.col("n_users").alias("size"))
+    years = sizes.crossJoin(seen.agg(F.max("year").alias("last"))).select(
+        "cohort_year", "size", F.explode(F.sequence("cohort_year", "last")).alias("year")
+    )
+    return (
+        years.join(seen, ["cohort_year", "year"], "left")
+        .select("cohort_year", "year", F.coalesce("n_users", F.lit(0)).alias("n_users"), "size")
+        .select("cohort_year", "year", "n_users", (F.col("n_users") / F.col("size")).alias("share"))
+        .orderBy("cohort_year", "year")
+    )
+
+
+def reviewer_retention_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return reviewer_retention(reviews_table(spark, root))
+
+
 def top_users_per_year(reviews: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """The ``k`` most active reviewers of each parsed year, ranked 1..k."""
     per_user = (

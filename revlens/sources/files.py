@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from revlens.functions.columns import is_one_json_object
 from revlens.sources.schemas import (
     BUSINESS_SCHEMA,
     FEED_SCHEMA,
@@ -31,9 +33,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _scan_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
-    # FAILFAST: a malformed line or a value of the wrong type fails the job.
-    # Blank lines are skipped by the JSON reader; absent fields read as null.
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    # A line that isn't one JSON object, or holds a value of the wrong type,
+    # fails the job.  Blank lines are skipped; absent fields read as null.
+    blank = F.col("value").rlike(r"^\s*$")
+    lines = spark.read.text(path).filter(~blank)
+    # a filter of the caller may run before the one above, so blank lines must not fail here
+    checked = F.when(is_one_json_object("value"), F.col("value")).when(~blank,
+        F.raise_error(F.concat(F.lit("not exactly one JSON object: "), F.substring("value", 1, 200)))
+    )
+    return lines.select(F.from_json(checked, schema, {"mode": "FAILFAST"}).alias("row")).select("row.*")
 
 
 def scan_reviews(spark: SparkSession, path: str) -> DataFrame:
@@ -52,16 +60,13 @@ def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
     Lines are split on every comma with no quote handling, as the file is
     written; no header handling is done here (repeated header rows are
     removed by :func:`revlens.operators.relational.drop_header_rows`), extra
-    fields are tolerated and dropped, and white space is kept as it is.
+    fields are tolerated and dropped, and white space and empty text are kept
+    as they are.
     """
-    return (
-        spark.read.schema(RATINGS_SCHEMA)
-        .option("header", False)
-        .option("quote", "\u0000")
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+    # the CSV reader would turn empty text into null
+    fields = F.split("value", ",", -1)
+    return spark.read.text(path).filter(F.col("value") != "").select(
+        *[F.get(fields, F.lit(i)).alias(name) for i, name in enumerate(RATINGS_SCHEMA.fieldNames())]
     )
 
 

@@ -18,6 +18,7 @@ CASES = [
     (q.businesses_without_reviews_from_tables, q.BUSINESSES_WITHOUT_REVIEWS_SQL, False),
     (q.conflicting_listings_from_tables, q.CONFLICTING_LISTINGS_SQL, True),
     (q.skewed_keys_from_tables, q.SKEWED_KEYS_SQL, True),
+    (q.business_city_changes_from_tables, q.BUSINESS_CITY_CHANGES_SQL, True),
 ]
 
 

@@ -8,6 +8,7 @@ from tests.compare import assert_same, spark_rows
 
 CASES = [
     (FD.quarantine_review_feed_from_tables, FD.QUARANTINE_REVIEW_FEED_SQL, False),
+    (FD.feed_edit_history_from_tables, FD.FEED_EDIT_HISTORY_SQL, True),
     (FD.ingest_review_feed_from_tables, FD.INGEST_REVIEW_FEED_SQL, False),
     (FD.city_ratings_after_feed_from_tables, FD.CITY_RATINGS_AFTER_FEED_SQL, True),
 ]
