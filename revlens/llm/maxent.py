@@ -232,10 +232,13 @@ def learn(texts: DataFrame, updates: int = UPDATES) -> tuple[Model, DataFrame]:
             context, following, n = (c.to_numpy() for c in b.columns)
             for rows in feature_rows(context).T:
                 total += np.bincount(rows * CLASSES + following, n, len(total))
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["sums"])
 
     def summed(parts: DataFrame) -> np.ndarray:
-        return sum((np.frombuffer(r.sums) for r in parts.toLocalIterator()), np.zeros(FEATURE_ROWS * CLASSES)).reshape(FEATURE_ROWS, CLASSES)
+        total = np.zeros(FEATURE_ROWS * CLASSES)
+        for r in parts.collect():  # one row of 3 MB from each of 8 tasks
+            total += np.frombuffer(r.sums, np.float32)
+        return total.reshape(FEATURE_ROWS, CLASSES)
 
     # contexts are bounded in number, so a fixed number of tasks holds them and their sums at any size of the corpus
     seen = summed(follows.coalesce(8).mapInArrow(observed, "sums binary"))
@@ -257,7 +260,7 @@ def learn(texts: DataFrame, updates: int = UPDATES) -> tuple[Model, DataFrame]:
                         order = np.argsort(rows, kind="stable")
                         own, first = np.unique(rows[order], return_index=True)
                         total[own] += np.add.reduceat(p[order], first)
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+            yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["sums"])
 
         believed = summed(contexts.mapInArrow(expected, "sums binary"))
         # the gradient, in steps scaled by how often a feature occurs; five features share each prediction

@@ -114,7 +114,9 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
         .select(F.coalesce("doc_id", F.lit(0)).alias("_kept_id"), F.isnull("doc_id").alias("_kept_null"), "_kept_fingerprint")
     )
     tagged = docs.withColumns({
-        "_kept_id": F.coalesce(F.col(id_col), F.lit(0)), "_kept_null": F.isnull(id_col), "_kept_fingerprint": fingerprints(text_col)
+        "_kept_id": F.coalesce(F.col(id_col), F.lit(0)), "_kept_null": F.isnull(id_col),
+        # never null, or the join would compute it once more to filter nulls
+        "_kept_fingerprint": F.coalesce(fingerprints(text_col), F.lit(0)),
     })
     keys = ["_kept_id", "_kept_null", "_kept_fingerprint"]
     return tagged.join(stay, keys, "left_semi").dropDuplicates(keys).select(*columns)
