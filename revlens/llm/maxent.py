@@ -246,7 +246,7 @@ def learn(texts: DataFrame, updates: int = UPDATES) -> tuple[Model, DataFrame]:
     for r in follows.groupBy("next").agg(F.sum("n").alias("n")).collect():
         often[r.next] = r.n
     model.bias = np.log((often + 0.5) / (often.sum() + 0.5 * CLASSES)).astype(np.float32)
-    contexts = stored(follows.groupBy("context").agg(F.sum("n").alias("n")).repartition(8, "context"))
+    contexts = stored(follows.groupBy("context").agg(F.sum("n").alias("n")))
     for _ in range(updates):
         state = spark.sparkContext.broadcast((model.weights, model.bias))
 
@@ -262,7 +262,7 @@ def learn(texts: DataFrame, updates: int = UPDATES) -> tuple[Model, DataFrame]:
                         total[own] += np.add.reduceat(p[order], first)
             yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["sums"])
 
-        believed = summed(contexts.mapInArrow(expected, "sums binary"))
+        believed = summed(contexts.coalesce(8).mapInArrow(expected, "sums binary"))
         # the gradient, in steps scaled by how often a feature occurs; five features share each prediction
         model.weights = model.weights + (2 / 5 * (seen - believed) / (seen + believed + 1)).astype(np.float32)
         state.unpersist()
