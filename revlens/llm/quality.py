@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.common import id_remainder, read, text_bytes
+from revlens.llm.common import id_remainder, read, stored, text_bytes
 
 ACCEPT = 0.7
 # Weight of the pooled covariance in each class covariance.
@@ -94,14 +94,24 @@ def discriminant(n: np.ndarray, sums: np.ndarray, squares: np.ndarray, shrinkage
     return Discriminant(means, np.stack(whiten), np.array(constants))
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> Discriminant:
-    """Fit to all rows labelled 0 or 1; others are left out.  Only sums leave the tasks."""
+def text_statistics(text_col: str = "text") -> Column:
+    """The statistics of a text column, as an array."""
+
+    @F.pandas_udf("array<double>")
+    def measure(texts: pd.Series) -> pd.Series:
+        return pd.Series([statistics(t) for t in texts], dtype=object)
+
+    return measure(text_bytes(text_col))
+
+
+def fit(labelled: DataFrame, statistics_col: str = "statistics", label_col: str = "quality") -> Discriminant:
+    """Fit to the statistics of all rows labelled 0 or 1; others are left out.  Only sums leave the tasks."""
     d = len(STATISTICS)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 1 + d + d * d))
         for batch in batches:
-            x = np.array([statistics(t.as_py()) for t in batch.column(0)]).reshape(-1, d)
+            x = np.array(batch.column(0).to_pylist(), np.float64).reshape(-1, d)
             y = batch.column(1).to_numpy(zero_copy_only=False)
             for k in (0, 1):
                 own = x[y == k]
@@ -109,7 +119,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality")
         yield pa.RecordBatch.from_arrays([pa.array([0, 1]), pa.array(total.tolist())], ["label", "sums"])
 
     label = F.col(label_col).cast("int")
-    parts = labelled.filter(label.isin(0, 1)).select(text_bytes(text_col).alias("text"), label.alias("label")).mapInArrow(
+    parts = labelled.filter(label.isin(0, 1)).select(F.col(statistics_col), label.alias("label")).mapInArrow(
         sums, "label long, sums array<double>"
     )
     rows = parts.select("label", F.posexplode("sums").alias("i", "x")).groupBy("label", "i").agg(F.sum("x").alias("x")).collect()
@@ -119,27 +129,32 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality")
     return discriminant(total[:, 0], total[:, 1 : 1 + d], total[:, 1 + d :].reshape(2, d, d))
 
 
-def quality_score(model: Discriminant, text_col: str = "text") -> Column:
-    """Score of a text column between 0 and 1, higher where class 1 is likelier."""
+def quality_score(model: Discriminant, measured: Column) -> Column:
+    """Score between 0 and 1 for a column of statistics, higher where class 1 is likelier."""
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.array([statistics(t) for t in texts]).reshape(-1, len(STATISTICS))))
+    def score(rows: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.array(rows.tolist(), np.float64).reshape(-1, len(STATISTICS))))
+
+    return score(measured)
 
-    return score(text_bytes(text_col))
 
+def fit_documents(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", split: int = 4, held_out: int = 2) -> Discriminant:
+    """Fit to the labelled documents outside the held-out share.
 
-def fit_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", split: int = 4, held_out: int = 2) -> Discriminant:
-    """Fit to the labelled documents outside the held-out share."""
+    ``measured`` has ids and ``statistics``: a few numbers for each document
+    meet the labels, never its text.
+    """
     known = labels.select(F.col(id_col).alias("_id"), F.col("quality").alias("_quality")).filter(
         F.col("_quality").isNotNull() & (id_remainder("_id", split) != held_out)
     )
-    return fit(docs.select(F.col(id_col).alias("_id"), F.col("text")).join(known, "_id"), "text", "_quality")
+    return fit(measured.select(F.col(id_col).alias("_id"), "statistics").join(known, "_id"), "statistics", "_quality")
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, accept: float = ACCEPT) -> DataFrame:
     """One row per document with its score, learnt from three quarters of the labelled ones."""
-    scored = docs.select("doc_id", quality_score(fit_documents(docs, labels)).alias("score"))
+    measured = stored(docs.select("doc_id", text_statistics().alias("statistics")))
+    scored = measured.select("doc_id", quality_score(fit_documents(measured, labels), F.col("statistics")).alias("score"))
     return scored.select(
         "doc_id", F.coalesce(id_remainder("doc_id", 4) == 2, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= accept).cast("int").alias("predicted"),
@@ -148,9 +163,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, accept: float = ACCEPT)
 
 def keep_accepted(docs: DataFrame, labels: DataFrame, accept: float = ACCEPT) -> DataFrame:
     """The documents that score at least ``accept``, with all their columns."""
-    columns = docs.columns
-    tagged = docs.withColumn("_quality_score", quality_score(fit_documents(docs, labels)))
-    return tagged.filter(F.col("_quality_score") >= accept).select(*columns)
+    model = fit_documents(docs.select("doc_id", text_statistics().alias("statistics")), labels)
+    return docs.filter(quality_score(model, text_statistics()) >= accept)
 
 
 def score_documents_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
