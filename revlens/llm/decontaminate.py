@@ -216,9 +216,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
     """The documents that test items don't contaminate, with all their columns."""
-    columns = docs.columns
-    tagged = docs.withColumn("_benchmark_matches", benchmark_matches(items, text_col))
-    return tagged.filter(~is_contaminated(F.col("_benchmark_matches"), min_share)).select(*columns)
+    return docs.filter(~is_contaminated(benchmark_matches(items, text_col), min_share))
 
 
 def contamination_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
