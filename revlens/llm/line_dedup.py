@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.common import read
+from revlens.llm.common import read, stored
 
 MIN_CHARS = 20
 MIN_DOCS = 3
@@ -28,11 +28,12 @@ def _line_keys(text: Column, min_chars: int) -> Column:
     """For each line its key's hash, or null where the key is too short to count."""
 
     def key_hash(line: Column) -> Column:
-        key = F.trim(line, F.lit(_BLANKS))
-        # two seeds make 128 bits
-        return F.when(F.length(key) >= min_chars, F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b")))
+        # lower() is much faster, but also changes letters beyond ASCII
+        ascii_only = F.octet_length(line) == F.length(line)
+        key = F.when(ascii_only, F.lower(line)).otherwise(F.translate(line, _UPPER, _LOWER))
+        return F.when(F.length(line) >= min_chars, F.md5(key))
 
-    return F.transform(_lines(F.translate(text, _UPPER, _LOWER)), key_hash)
+    return F.transform(F.transform(_lines(text), lambda line: F.trim(line, F.lit(_BLANKS))), key_hash)
 
 
 def drop_shared_lines(
@@ -47,7 +48,7 @@ def drop_shared_lines(
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     keys = F.filter(_line_keys(F.col("text"), min_chars), lambda k: k.isNotNull())
-    held = rows.select("doc_id", F.explode(F.array_distinct(keys)).alias("key"))
+    held = stored(rows.select("doc_id", F.explode(F.array_distinct(keys)).alias("key")))
     shared = held.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper")).filter(F.col("n") >= min_docs)
     drops = (
         held.join(shared, "key")
