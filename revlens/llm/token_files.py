@@ -36,8 +36,8 @@ MAGIC = b"TOKBLK01"
 _HEAD = struct.Struct("<8sIIQQQBqQQ")
 # A block ends with the document that brings it to so many tokens.
 BLOCK_TOKENS = 1 << 21
-# Words whose ids a worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 1_000_000
+# Words whose ids a worker remembers, and as many older ones; those not met again are forgotten.
+REMEMBERED_WORDS = 250_000
 _TWO_BLANKS = re.compile(r"\s\s")
 
 
@@ -94,12 +94,16 @@ class _Words(dict):
 
     def __init__(self, encoder: Encoder):
         self._encoder = encoder
+        self._older: dict[str, bytes] = {}
         self._marks = {mark: encoder.ids(mark) for mark in ".,;:!?"}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
+            self._older = dict(self)
             self.clear()
-        if word[-1:] in self._marks and word[-2:-1].isalpha():  # a mark after a letter is encoded by itself
+        if word in self._older:
+            found = self._older[word]
+        elif word[-1:] in self._marks and word[-2:-1].isalpha():  # a mark after a letter is encoded by itself
             found = self[word[:-1]] + self._marks[word[-1]]
         elif word.isascii() and word.isalpha():
             found = self._encoder.word_ids(word)
