@@ -1,17 +1,24 @@
 """Log-probability of texts under a hashed maximum-entropy language model.
 
-The softmax is factored by classes: the most frequent words are a class each,
-all others fall into classes by their ending.  The class of the next word is
-predicted from hashed n-gram and skip features of the three classes before it,
-its place in the class from word counts, with one count left for unknown words.
-
-Learning needs two passes over the training texts: counts of words, and counts
-of classes after their contexts.  The latter are all that the class weights
-depend on, and their number is bounded by the number of classes, so each
-gradient update runs over them in Spark and covers every token of the corpus.
-Texts are scored in numpy batches, once for each distinct context of a batch.
-Workers know the counts of the most frequent words; those of all others are
-looked up by a join on hashed words.
+The first guess at a word comes from a softmax over classes: the most frequent
+words are a class each, all others fall into classes by their ending.  The class
+is predicted from hashed features of the three classes before it, the word's
+place in the class from word counts, with one count left for unknown words.
+
+Features of the words themselves then correct the guess: two skips, the bigram
+and the trigram.  Each multiplies the probability of every word that followed
+its context by a weight above 1, so it moves both the class and the word in it.
+The weights follow from counts in closed form, and so does their normaliser:
+
+    weight = 1 + n(context, word) / (prior * guess)
+    normaliser = 1 + n(context) / prior
+
+Class weights depend on counts of classes after their contexts only, whose
+number is bounded by the number of classes, so each gradient update runs over
+them in Spark and covers every token of the corpus.  Counts of word features grow
+with the corpus and are never in one place: texts are kept in chunks of numbered
+words, each chunk sends the hashes of its features to the partitions that own
+them, and gets their counts over all training texts back.
 """
 
 from __future__ import annotations
@@ -41,12 +48,14 @@ BASE = CLASSES + 1
 # Rows of hashed features; each has a weight for every class.
 FEATURE_ROWS = 1 << 14
 UPDATES = 10
+# Weight of the guess so far against the counts after a context: two skips, bigram, trigram.
+PRIORS = (1000, 1000, 100, 10)
 # Words whose counts are sent to the workers, at most.
 FREQUENT = 1 << 18
 END = b""
 # Distinct words a worker holds, and tokens it scores at once.
 _HELD_WORDS = 500_000
-_CHUNK = 1 << 19
+_CHUNK = 1 << 18
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -80,8 +89,9 @@ def class_log_probabilities(weights: np.ndarray, bias: np.ndarray, contexts: np.
 
 @dataclass
 class Model:
-    """What scoring needs beside the counts of rare words."""
+    """What scoring needs beside the counts of rare words and of word features."""
 
+    n_texts: int
     n_tokens: int
     n_words: int
     heads: dict[int, int]
@@ -92,6 +102,11 @@ class Model:
     bias: np.ndarray = field(default_factory=lambda: np.zeros(CLASSES, np.float32))
     name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    @property
+    def width(self) -> int:
+        """Bits of a word feature's hash; they grow with the corpus, so that one in thousands at most meets another."""
+        return min(64, max(40, self.n_tokens.bit_length() + 14))
+
 
 class _Lexicon:
     """Numbers the words a worker meets, with each one's hash, class and known count (-1: rare)."""
@@ -161,6 +176,54 @@ def _contexts(classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return context
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """An array compressed with all first bytes first, which suits small numbers."""
+    data = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    plain = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.frombuffer(plain, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _feature(kind: int, context: np.ndarray, word: np.ndarray | np.uint64) -> np.ndarray:
+    """Hashes of words after contexts."""
+    h = (context + np.uint64(kind)) * np.uint64(0x9E3779B97F4A7C15)
+    h = ((h ^ (h >> np.uint64(29))) + word) * np.uint64(0xBF58476D1CE4E5B9)
+    h = (h ^ (h >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+    return h ^ (h >> np.uint64(31))
+
+
+@dataclass
+class _Chunk:
+    """Texts as numbers of their distinct words, and each word's hash, class and known count (-1: rare)."""
+
+    sizes: np.ndarray
+    numbers: np.ndarray
+    words: np.ndarray
+
+    @staticmethod
+    def read(row: dict) -> _Chunk:
+        return _Chunk(*(_unpacked(row[c], np.int32) for c in ("sizes", "numbers")), _unpacked(row["words"], np.int64).reshape(-1, 3))
+
+    def places(self) -> np.ndarray:
+        return np.arange(len(self.numbers)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+
+    def keys(self, width: int) -> list[np.ndarray]:
+        """Hashes to count: two skips, bigram and trigram of each token; to ask for: rare words, and ends after each word.
+
+        Those of rare words are whole, all others so many bits wide.
+        """
+        codes = self.words[:, 0].view(np.uint64)
+        word, place = codes[self.numbers], self.places()
+        third, second, first = (np.where(place >= n, np.roll(word, n), np.uint64(0)) for n in (3, 2, 1))
+        end = np.uint64(xxhash.xxh64_intdigest(END))
+        features = [_feature(3, third, word), _feature(2, second, word), _feature(1, first, word), _feature(4, _feature(5, second, first), word)]
+        *features, ends, later_ends = (f >> np.uint64(64 - width) << np.uint64(64 - width) for f in (*features, _feature(1, codes, end), _feature(2, codes, end)))
+        return [*features, codes[self.words[:, 2] < 0], ends, later_ends]
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``code, ending, n``: occurrences of each word in the column ``text`` of bytes, ends included."""
 
@@ -198,19 +261,20 @@ def frequent_words(words: DataFrame, most: int = FREQUENT) -> DataFrame:
     return words.filter(step >= least)
 
 
-def learn(texts: DataFrame, updates: int = UPDATES) -> tuple[Model, DataFrame]:
-    """The model of the texts (a column ``text`` of bytes), and the table of all words' counts."""
+def learn(texts: DataFrame, updates: int = UPDATES) -> Model:
+    """The model of the texts (a column ``text`` of bytes), but for its counts of word features."""
     spark = texts.sparkSession
     words = stored(count_words(texts))
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     end = word_code(END)
+    n_texts = words.filter(F.col("code") == end).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     top = words.filter(F.col("code") != end).orderBy(F.desc("n"), "code").limit(HEADS - 1).collect()
     heads = {end: 0} | {r.code: i for i, r in enumerate(top, 1)}
     sizes = np.ones(CLASSES)
     for r in words.filter(~F.col("code").isin(list(heads))).groupBy("ending").agg((F.sum("n") + F.count(F.lit(1))).alias("size")).collect():
         sizes[r.ending] += r["size"]
     known = frequent_words(words).select("code", "n").orderBy("code").toArrow()
-    model = Model(total.n, total.v, heads, known["code"].to_numpy(), known["n"].to_numpy(), sizes)
+    model = Model(n_texts, total.n, total.v, heads, known["code"].to_numpy(), known["n"].to_numpy(), sizes)
     shared = spark.sparkContext.broadcast(model)
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,66 +331,120 @@ def learn(texts: DataFrame, updates: int = UPDATES) -> tuple[Model, DataFrame]:
         model.weights = model.weights + (2 / 5 * (seen - believed) / (seen + believed + 1)).astype(np.float32)
         state.unpersist()
     model.name = uuid.uuid4().hex
-    return model, words
-
-
-def score_texts(docs: DataFrame, model: Model, words: DataFrame) -> DataFrame:
-    """``doc_id, n_tokens, n_known, base_score, score`` for rows ``doc_id, text``; repeated rows give one.
+    return model
+
+
+def _feature_counts(chunks: DataFrame, width: int) -> DataFrame:
+    """``chunk, part, n``: for each chunk the counts over all learnt texts of its distinct hashes, in parts by their upper bits."""
+    bits = max(3, chunks.count().bit_length() - 1)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()):
+            chunk = _Chunk.read(row)
+            learnt = np.repeat(np.array(row["learnt"], bool), chunk.sizes)
+            *features, rare, ends, later_ends = chunk.keys(width)
+            every = np.unique(np.concatenate([*features, rare, ends, later_ends]))
+            seen, times = np.unique(np.concatenate([f[learnt] for f in features]), return_counts=True)
+            n = np.zeros(len(every), np.uint32)
+            n[np.searchsorted(every, seen)] = times
+            n[np.searchsorted(every, rare)] += np.bincount(chunk.numbers[learnt], minlength=len(chunk.words))[chunk.words[:, 2] < 0].astype(np.uint32)
+            ends_at = np.searchsorted(every >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+            parts = [(p, a, b) for p, (a, b) in enumerate(zip(ends_at[:-1], ends_at[1:])) if b > a]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([row["chunk"]] * len(parts), pa.int64()), pa.array([p for p, _, _ in parts], pa.int32()),
+                    pa.array([_packed(np.diff(every[a:b], prepend=np.uint64(0))) for _, a, b in parts], pa.binary()),
+                    pa.array([_packed(n[a:b]) for _, a, b in parts], pa.binary()),
+                ],
+                ["chunk", "part", "keys", "n"],
+            )
 
-    Scores are log10 probabilities of whole texts: by word counts alone, and by the model.
+    def answer(part: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_unpacked(k.as_py(), np.uint64), dtype=np.uint64) for k in part["keys"]]
+        every = np.concatenate(keys)
+        order = np.argsort(every, kind="stable")
+        every = every[order]
+        first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+        n = np.concatenate([_unpacked(c.as_py(), np.uint32) for c in part["n"]])[order]
+        total = np.empty(len(n), np.uint32)
+        total[order] = np.repeat(np.add.reduceat(n, first, dtype=np.uint32), np.diff(np.append(first, len(n))))
+        found = np.split(total, np.cumsum([len(k) for k in keys])[:-1])
+        return pa.table({"chunk": part["chunk"], "part": part["part"], "n": pa.array([_packed(f) for f in found], pa.binary())})
+
+    asked = chunks.select("chunk", "learnt", "sizes", "numbers", "words").mapInArrow(ask, "chunk long, part int, keys binary, n binary")
+    return asked.groupBy("part").applyInArrow(answer, "chunk long, part int, n binary")
+
+
+def _corrected(guess: np.ndarray, chunk: _Chunk, found: list[np.ndarray], counts: np.ndarray, n_texts: int) -> np.ndarray:
+    """Probabilities of all tokens, from guesses and the counts of the chunk's features."""
+    *features, _, ends, later_ends = found
+    place, number = chunk.places(), chunk.numbers
+    # what follows a context at each distance: its occurrences, but for those too close to the end
+    second = counts - ends
+    third = second - later_ends
+    first = np.where(place >= 1, counts[np.roll(number, 1)], n_texts)
+    followed = [third[np.roll(number, 3)], second[np.roll(number, 2)], first, np.roll(features[2], 1)]
+    for n, total, prior, least in zip(features, followed, PRIORS, (3, 2, 0, 1)):
+        guess = np.where(place >= least, (n + prior * guess) / (total + prior), guess)
+    return guess
+
+
+def score_texts(docs: DataFrame, model: Model) -> DataFrame:
+    """``doc_id, n_tokens, n_known, base_score, score`` for each of the rows ``doc_id, text, learnt``.
+
+    Scores are log10 probabilities of whole texts: by word counts alone, and by
+    the model.  The rows marked as learnt are those that the model was learnt from;
+    they score higher than new texts, as their own words are counted.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     each = math.log10(model.n_tokens + model.n_words + 1)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, run, sizes in _chunks(batches):
-            numbers, table = _lexicon(m).look_up(run)
-            _, classes, times_seen = table[numbers].T
-            contexts, place = np.unique(_contexts(classes, sizes), return_inverse=True)
-            # in parts, as a batch may hold many contexts
-            logs = np.concatenate([class_log_probabilities(m.weights, m.bias, contexts[i : i + (1 << 14)]) for i in range(0, len(contexts), 1 << 14)])
-            tail, rare = classes >= HEADS, times_seen < 0
-            counted = np.log10(np.maximum(times_seen, 0) + 1.0)
-            model_log = logs[place, classes] / math.log(10) + np.where(tail, counted - np.log10(m.class_sizes[classes]), 0)
-            starts = np.cumsum(sizes) - sizes
-            base, own = np.add.reduceat(counted, starts) - sizes * each, np.add.reduceat(model_log, starts)
-            known = np.add.reduceat((~rare).astype(np.int64), starts)
-            keys, ids = np.array([r[0] for r in rows], np.int64), pa.array([r[1] for r in rows], pa.int64())
-            texts = pa.StructArray.from_arrays(
-                [ids, pa.array(sizes.astype(np.int64)), pa.array(known), pa.array(base), pa.array(own)], ["doc_id", "n_tokens", "n_known", "base", "own"]
-            )
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(keys), pa.array(np.zeros(len(keys), np.int32)), texts], ["row", "code", "n", "text"])
-            owner = np.repeat(np.arange(len(rows)), sizes)[rare]
-            pairs, times = np.unique(owner * len(table) + numbers[rare], return_counts=True)
+            numbers, table = _lexicon(shared.value).look_up(run)
+            own, numbers = np.unique(numbers, return_inverse=True)
+            ids, learnt = zip(*rows)
+            data = [_packed(sizes.astype(np.int32)), _packed(numbers.astype(np.int32)), _packed(table[own].ravel())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[pairs // len(table)]), pa.array(table[pairs % len(table), 0]), pa.array(times.astype(np.int32)), pa.nulls(len(pairs), texts.type)],
-                ["row", "code", "n", "text"],
+                [pa.array([uuid.uuid4().int >> 65]), pa.array([ids], pa.list_(pa.int64())), pa.array([learnt], pa.list_(pa.bool_())), *(pa.array([d], pa.binary()) for d in data)],
+                ["chunk", "ids", "learnt", "sizes", "numbers", "words"],
             )
 
-    kind = "struct<doc_id: long, n_tokens: long, n_known: long, base: double, own: double>"
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", text_bytes("text").alias("text"))
-    # a row for each text, spread by its own key, and one for each of its rare words
-    parts = rows.mapInArrow(score, f"row long, code long, n int, text {kind}")
-    counts = words.select("code", F.col("n").alias("count"))
-    found = F.col("text").isNull() & F.col("count").isNotNull()
-    more = F.when(found, F.col("n") * F.log10(F.col("count") + 1)).otherwise(0.0)
-    summed = parts.join(counts, "code", "left").groupBy("row").agg(
-        F.max("text").alias("text"), F.count("text").alias("copies"), F.sum(more).alias("more"),
-        F.sum(F.when(found, F.col("n")).otherwise(0)).alias("known"),
-    )
-    t, copies = F.col("text"), F.col("copies")
-    return summed.select(
-        t["doc_id"].alias("doc_id"), t["n_tokens"].alias("n_tokens"), (t["n_known"] + F.col("known") / copies).cast("long").alias("n_known"),
-        (t["base"] + F.col("more") / copies).alias("base_score"), (t["own"] + F.col("more") / copies).alias("score"),
+    def score(texts: pa.Table, counted: pa.Table) -> pa.Table:
+        m, row = shared.value, texts.to_pylist()[0]
+        chunk = _Chunk.read(row)
+        keys = chunk.keys(m.width)
+        every = np.unique(np.concatenate(keys))
+        n = np.concatenate([_unpacked(c.as_py(), np.uint32) for c in counted.sort_by("part")["n"]]).astype(np.int64)
+        found = [n[np.searchsorted(every, k)] for k in keys]
+        _, word_classes, counts = chunk.words.T.copy()
+        counts[counts < 0] = found[4]
+        classes, times_seen = word_classes[chunk.numbers], counts[chunk.numbers]
+        contexts, place = np.unique(_contexts(classes, chunk.sizes), return_inverse=True)
+        # in parts, as a chunk may hold many contexts
+        logs = np.concatenate([class_log_probabilities(m.weights, m.bias, contexts[i : i + (1 << 14)]) for i in range(0, len(contexts), 1 << 14)])
+        in_class = np.where(classes >= HEADS, (times_seen + 1) / m.class_sizes[classes], 1)
+        own = np.log10(_corrected(np.exp(logs[place, classes]) * in_class, chunk, found, counts, m.n_texts))
+        starts = np.cumsum(chunk.sizes) - chunk.sizes
+        return pa.table({
+            "doc_id": pa.array(row["ids"], pa.int64()), "n_tokens": chunk.sizes.astype(np.int64),
+            "n_known": np.add.reduceat((times_seen > 0).astype(np.int64), starts),
+            "base_score": np.add.reduceat(np.log10(times_seen + 1.0), starts) - chunk.sizes * each, "score": np.add.reduceat(own, starts),
+        })
+
+    rows = docs.select("doc_id", "learnt", text_bytes("text").alias("text"))
+    kind = "chunk long, ids array<long>, learnt array<boolean>, sizes binary, numbers binary, words binary"
+    chunks = stored(rows.mapInArrow(number, kind))
+    return chunks.groupBy("chunk").cogroup(_feature_counts(chunks, model.width).groupBy("chunk")).applyInArrow(
+        score, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """Scores of all documents, learnt from those outside the held-out seventh."""
     held_out = F.coalesce(id_remainder("doc_id", 7) == 2, F.lit(False))
-    model, words = learn(docs.filter(~held_out).select(text_bytes("text").alias("text")))
-    return score_texts(docs.select("doc_id", "text"), model, words).select(
+    model = learn(docs.filter(~held_out).select(text_bytes("text").alias("text")))
+    return score_texts(docs.select("doc_id", "text", (~held_out).alias("learnt")), model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
