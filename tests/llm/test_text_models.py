@@ -103,3 +103,9 @@ def test_language_model_probabilities_sum_to_one():
         found += [None, *(np.array([c[w, ""] for w in words]) for c in (after[2], after[1]))]
         p = maxent._corrected(np.full(len(flat), 1 / len(words)), chunk, found, counts, len(texts))
         assert math.isclose(p[len(before) :: len(before) + 1].sum(), 1)
+
+
+def test_language_model_keeps_repeated_rows(spark):
+    texts = [(None, "a b c")] * 3 + [(7, "a b")] * 2 + [(None, None)] * 2
+    rows = maxent.score_documents(corpus(spark, texts).select("doc_id", "text")).collect()
+    assert Counter((r.doc_id, r.n_tokens) for r in rows) == {(None, 4): 3, (7, 3): 2, (None, 1): 2}
