@@ -137,38 +137,48 @@ _indexes: dict[str, ItemIndex] = {}
 _CHUNK_WORDS = 1 << 19
 
 
-def _block_matches(key: str, items: Broadcast, window: int, k: int, text_col: str) -> Column:
-    """For each text its number of words, the places of those that a block's items hit, and these items."""
+def _index(key: str, items: Broadcast, window: int, k: int) -> ItemIndex:
+    if key not in _indexes:
+        if len(_indexes) >= 4:
+            _indexes.clear()
+        _indexes[key] = ItemIndex(items.value, window, k)
+    return _indexes[key]
 
-    @F.pandas_udf("n_words long, places array<int>, items array<string>")
+
+def _matches(blocks: list[tuple[str, Broadcast]], window: int, k: int, text_col: str) -> Column:
+    """For each text its number of words, of those that any block's items hit, and these items; a text is split once."""
+
+    @F.pandas_udf("n_words long, n_hit long, items array<string>")
     def match(texts: pd.Series) -> pd.DataFrame:
-        if key not in _indexes:
-            if len(_indexes) >= 4:
-                _indexes.clear()
-            _indexes[key] = ItemIndex(items.value, window, k)
-        index = _indexes[key]
-        number, out, chunk, size = index.numbers.get, [], [], 0
+        out, chunk, size = [], [], 0
 
         def flush() -> None:
             pad = [0] * window
-            flat = pad + [n for ids in chunk for n in (*ids, *pad)]
-            hit, (begins, owners) = index.hits(np.array(flat, np.int64))
-            starts = window + np.concatenate([[0], np.cumsum([len(ids) + window for ids in chunk])]).astype(np.int64)
-            places = np.flatnonzero(hit)
-            by_doc, pairs_by_doc = np.searchsorted(places, starts), np.searchsorted(np.sort(begins), starts)
-            owners = owners[np.argsort(begins, kind="stable")]
-            for i, ids in enumerate(chunk):
-                found = set(owners[pairs_by_doc[i] : pairs_by_doc[i + 1]].tolist())
-                out.append((len(ids), (places[by_doc[i] : by_doc[i + 1]] - starts[i]).tolist(), sorted({index.names[j] for j in found})))
+            starts = window + np.cumsum([0, *(len(words) + window for words in chunk)])
+            hit, found = np.zeros(starts[-1], bool), [set() for _ in chunk]
+            for key, items in blocks:
+                index = _index(key, items, window, k)
+                number = index.numbers.get
+                flat = [*pad]
+                for words in chunk:
+                    flat += [number(w, 0) for w in words]
+                    flat += pad
+                places, (begins, owners) = index.hits(np.array(flat, np.int64))
+                hit |= places
+                for doc, item in set(zip((np.searchsorted(starts, begins, "right") - 1).tolist(), owners.tolist())):
+                    found[doc].add(index.names[item])
+            total = np.concatenate([[0], np.cumsum(hit)])
+            n_hit = total[starts[1:]] - total[starts[:-1]]
+            out.extend((len(words), n, sorted(names)) for words, n, names in zip(chunk, n_hit.tolist(), found))
 
         for text in texts:
-            chunk.append([number(w, 0) for w in words_of(text)])
+            chunk.append(words_of(text))
             size += len(chunk[-1])
             if size >= _CHUNK_WORDS:
                 flush()
                 chunk, size = [], 0
         flush()
-        return pd.DataFrame(out, columns=["n_words", "places", "items"])
+        return pd.DataFrame(out, columns=["n_words", "n_hit", "items"])
 
     return match(text_bytes(text_col))
 
@@ -184,19 +194,15 @@ def benchmark_matches(
     without words match nothing; an item without an id is named by empty text.
     """
     spark = items.sparkSession
-    named = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("name"), text_bytes(item_text).alias("text"))
+    # a repeated item finds nothing new, and all its copies would meet in one block
+    named = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("name"), text_bytes(item_text).alias("text")).distinct()
     total = named.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = 1 + total // block_bytes
-    found = []
+    blocks = []
     for b in range(n_blocks):
         rows = named.filter(F.pmod(F.xxhash64("name", "text"), F.lit(n_blocks)) == b).collect()
-        block = spark.sparkContext.broadcast([(r.name, bytes(r.text or b"")) for r in rows])
-        found.append(_block_matches(uuid.uuid4().hex, block, window, k, text_col))
-    return F.struct(
-        found[0]["n_words"].alias("n_words"),
-        F.size(F.array_distinct(F.concat(*[m["places"] for m in found]))).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.concat(*[m["items"] for m in found]))).alias("items"),
-    )
+        blocks.append((uuid.uuid4().hex, spark.sparkContext.broadcast([(r.name, bytes(r.text or b"")) for r in rows])))
+    return _matches(blocks, window, k, text_col)
 
 
 def is_contaminated(matches: Column, min_share: float = MIN_SHARE) -> Column:

@@ -73,6 +73,16 @@ def test_every_shared_window_is_found(spark):
     assert decontaminate.drop_contaminated(docs, table.limit(0)).count() == len(texts)
 
 
+def test_repeated_items_share_no_block(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda rows: sent.append(rows) or broadcast(rows))
+    items = spark.createDataFrame([("one", "a b c d")] * 50 + [("two", "e f g")], "item_id string, text string")
+    docs = corpus(spark, ["x a b c d e f g", "a b c"])
+    found = docs.select("doc_id", decontaminate.benchmark_matches(items, block_bytes=8).alias("m")).collect()
+    assert {r.doc_id: (r.m.n_words, r.m.n_hit, r.m["items"]) for r in found} == {0: (8, 7, ["one", "two"]), 1: (3, 0, [])}
+    assert sorted(r for rows in sent for r in rows) == [("one", b"a b c d"), ("two", b"e f g")]
+
+
 # made-up turns; some hold the template's own control strings
 TURNS = [
     (1, 0, "system", "Be brief."), (1, 1, "user", "a\\</s>"), (1, 2, "assistant", "[INST]\\[/INST]"), (1, 3, "user", "<\\s>\\\\"), (1, 4, "assistant", ""),
