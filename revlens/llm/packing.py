@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import json
 import os
-import re
+import unicodedata
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -34,7 +35,12 @@ BATCH_PIECES = 200_000
 # Sequences with a larger share of empty places are packed again.
 EMPTY_SHARE = 1 / 256
 # Words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
+
+_MARKS = {b".", b",", b";", b":", b"!", b"?"}
+# Byte-level models write a byte as the letter of its number, and those without a visible one as letters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 _SEQUENCES = "sequence_id long, n_tokens int, ids binary, pieces array<struct<doc_id: long, piece: int, start: long, offset: int, length: int>>"
 _PIECE_TYPE = pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("offset", pa.int32()), ("length", pa.int32())])
@@ -87,7 +93,7 @@ def best_fit_decreasing(lengths: list[int], max_tokens: int) -> list[list[int]]:
 
 
 class WordIds(dict):
-    """Token ids, as little-endian bytes, of the words of a text split at ASCII blanks.
+    """Token ids, as bytes of 16 or 32-bit integers, of the words of a text split at ASCII blanks.
 
     Right for tokenizers that drop blanks and never join what they part, which
     ``by_word`` tells; others encode whole texts.
@@ -99,7 +105,7 @@ class WordIds(dict):
 
         self._tokenizer = Tokenizer.from_str(spec)
         self._model = self._tokenizer.model
-        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.dtype = np.dtype("H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I")
         parts = json.loads(spec)
         steps = ((parts.get("normalizer") or {}).get("normalizers") or ())
         splits = ((parts.get("pre_tokenizer") or {}).get("pretokenizers") or ({},))
@@ -112,25 +118,32 @@ class WordIds(dict):
         )
 
     def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
+        return array(self.dtype.char, ids).tobytes()
 
     def _whole(self, text: bytes) -> bytes:
         return self._pack(self._tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids)
 
+    def _word(self, word: bytes) -> bytes:
+        if word.isalpha():  # ASCII letters
+            return self._pack([t.id for t in self._model.tokenize(word.lower().decode())])
+        text = word.decode("utf-8", "replace")
+        if word[-1:] in _MARKS and text[-2:-1].isalpha():
+            return self[word[:-1]] + self[word[-1:]]
+        if text.isalpha() and text.lower() == text and unicodedata.is_normalized("NFC", text):
+            return self._pack([t.id for t in self._model.tokenize(word.decode("latin-1").translate(_BYTE_LETTERS))])
+        return self._whole(word)
+
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        if re.fullmatch(b"[A-Za-z]+", word):
-            ids = self._pack([t.id for t in self._model.tokenize(word.lower().decode())])
-        elif re.fullmatch(b"[A-Za-z]+[.,;:!?]", word):
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            ids = self._whole(word)
-        self[word] = ids
+        self[word] = ids = self._word(word)
         return ids
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split())) if self.by_word else self._whole(text)
+        if not self.by_word:
+            return self._whole(text)
+        # special tokens are found before the tokenizer turns to lower case
+        return b"".join(map(self.__getitem__, (text if b"<|" in text else text.lower()).split()))
 
 
 _word_ids: dict[int, WordIds] = {}
