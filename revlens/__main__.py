@@ -7,12 +7,15 @@ Jobs and their arguments:
   compare_layouts     REVIEWS_JSONL REPORT_DIR [N_PARTITION]
   similar_businesses  RATINGS_CSV OUTPUT_CSV_DIR
   load_ratings        RATINGS_CSV TABLE_DIR
+  load_businesses     BUSINESSES_JSONL TABLE_DIR
   dedupe_reviews      REVIEWS_JSONL TABLE_DIR
   rating_model        RATINGS_CSV MODEL_DIR PREDICTIONS_DIR
   ingest_review_feed  REVIEWS_JSONL FEED_TABLE STORE_DIR [TABLE_DIR]
   stream_review_feed  FEED_DIR REVIEWS_JSONL STATE_DIR CHECKPOINT_DIR [TABLE_DIR]
   fit_rating_model    RATINGS_CSV MODEL_DIR
   predict_ratings     MODEL_DIR PAIRS_CSV OUTPUT_DIR
+  fit_text_ratings    REVIEWS_JSONL MODEL_DIR
+  predict_text_ratings MODEL_DIR TEXTS_JSONL OUTPUT_DIR
 """
 
 from __future__ import annotations

@@ -75,6 +75,36 @@ def city_key(city: str | Column) -> Column:
     return _city_key_udf(_col(city))
 
 
+def _make_composed_udf():
+    import unicodedata as ud
+
+    def composed_texts(s: pd.Series) -> pd.Series:
+        return s.map(lambda v: ud.normalize("NFC", v) if isinstance(v, str) else None)
+
+    return F.pandas_udf(composed_texts, T.StringType())
+
+
+_composed_udf = _make_composed_udf()
+
+
+def composed(text: str | Column) -> Column:
+    """A text in Unicode NFC.  ASCII texts are so already and stay in the JVM."""
+    c = _col(text)
+    is_ascii = F.octet_length(c) == F.length(c)
+    return F.when(is_ascii, c).otherwise(_composed_udf(F.when(~is_ascii, c)))
+
+
+def trimmed(text: str | Column) -> Column:
+    """A text without Unicode white space at its ends."""
+    return F.regexp_replace(F.regexp_replace(_col(text), r"(?U)^\s+", ""), r"(?U)\s+\z", "")
+
+
+def list_parts(text: str | Column) -> Column:
+    """The parts of a comma-separated list, trimmed and sorted, each once; empty ones are dropped."""
+    parts = F.transform(F.split(_col(text), ",", -1), trimmed)
+    return F.array_sort(F.array_distinct(F.filter(parts, lambda p: p != "")))
+
+
 # Review date spellings as regular expressions with their (year, month,
 # day, hour, minute, second) groups; 0 means the part is absent.
 _DATE_SHAPES = (

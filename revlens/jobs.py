@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from revlens.operators import feed as feed_ops
 from revlens.operators.relational import drop_header_rows, measure_desc_key_asc, project_required
 from revlens.plans.cities import city_ratings
+from revlens.plans.directory import load_businesses
 from revlens.plans.layouts import compare_layouts, top_businesses_by_layout
 from revlens.plans.quality import dedupe_reviews
 from revlens.plans.recommend import BiasModel, fit_bias_model, rating_model, rating_pairs
 from revlens.plans.similarity import PAIR_KEYS, load_ratings, similar_businesses
 from revlens.plans.summary import review_summary
+from revlens.plans.texts import TextRatingModel, fit_text_ratings, rated_texts
 from revlens.sources.files import scan_businesses, scan_ratings, scan_review_feed, scan_reviews
 from revlens.sources.schemas import REQUIRED_REVIEW_FIELDS, REVIEW_COLUMNS
 from revlens.sources.sinks import pairs_as_json_lists, write_json_report, write_ranked_csv, write_table
@@ -93,6 +95,22 @@ def load_ratings_job(spark: SparkSession, ratings_path: str, table_path: str) ->
     write_table(load_ratings(scan_ratings(spark, ratings_path)), table_path)
 
 
+def load_businesses_job(spark: SparkSession, businesses_path: str, table_path: str) -> None:
+    """The cleaned business directory as a table."""
+    write_table(load_businesses(scan_businesses(spark, businesses_path)), table_path)
+
+
+def fit_text_ratings_job(spark: SparkSession, reviews_path: str, model_path: str) -> str:
+    """Learn stars from all review texts and save the model."""
+    return fit_text_ratings(rated_texts(scan_reviews(spark, reviews_path))).save(model_path)
+
+
+def predict_text_ratings_job(spark: SparkSession, model_path: str, texts_path: str, output_path: str) -> str:
+    """Predict stars for the ``text`` of JSON Lines, with the newest saved model."""
+    texts = spark.read.schema("id string, text string").json(texts_path)
+    return write_table(TextRatingModel.load(spark, model_path).predict(texts), output_path)
+
+
 def dedupe_reviews_job(spark: SparkSession, reviews_path: str, table_path: str) -> None:
     write_table(dedupe_reviews(scan_reviews(spark, reviews_path)), table_path)
 
@@ -122,16 +140,16 @@ def predict_ratings_job(spark: SparkSession, model_path: str, pairs_path: str, o
 class FeedStore:
     """A review table kept as an immutable base plus versioned feed state.
 
-    Version ``N`` holds the winning feed version per review id among the
+    Version ``N`` holds the first arrival of every valid line among the
     batches it applied, their quarantine lines, and the list of all batch
     ids applied so far.  The batch list is written last; a version counts
     only once it is committed, so a crash mid-run leaves the previous
     version in force and the rerun redoes the same batches, writing a newer
     attempt at version ``N`` (nothing is deleted; the newest committed
     attempt wins).  The delta is the latest version per review id across
-    committed versions (latest-wins is associative, so each run writes only
-    what it applied), and every row keeps its (loaded_at, line_id):
-    applying a batch twice changes nothing.  Each batch is kept with a
+    committed versions, lines that arrived before left out.  Each run writes
+    only what it applied, and every row keeps its (loaded_at, line_id) and the
+    digest of its line: applying a batch twice changes nothing.  Each batch is kept with a
     fingerprint of the lines it had, and applied again when it comes with others,
     so a rerun can neither skip a line that came late nor apply one twice.
     """
@@ -167,7 +185,7 @@ class FeedStore:
         with persisted(feed_ops.classify_feed(pending)) as classified:
             write_epoch(feed_ops.quarantine_rows(classified), self._dir("quarantine"), version)
             write_epoch(
-                feed_ops.latest_versions(feed_ops.valid_versions(classified)), self._dir("delta"), version
+                feed_ops.first_arrivals(feed_ops.valid_versions(classified)), self._dir("delta"), version
             )
         batches = new_batches
         if current is not None:
@@ -229,10 +247,13 @@ JOBS = {
     "compare_layouts": compare_layouts_job,
     "similar_businesses": similar_businesses_job,
     "load_ratings": load_ratings_job,
+    "load_businesses": load_businesses_job,
     "dedupe_reviews": dedupe_reviews_job,
     "rating_model": rating_model_job,
     "ingest_review_feed": ingest_review_feed_job,
     "stream_review_feed": stream_review_feed_job,
     "fit_rating_model": fit_rating_model_job,
     "predict_ratings": predict_ratings_job,
+    "fit_text_ratings": fit_text_ratings_job,
+    "predict_text_ratings": predict_text_ratings_job,
 }

@@ -8,9 +8,10 @@ which tells a JSON number from a numeric string.
 
 A valid line carries non-empty string ``review_id``, ``user_id``,
 ``business_id`` and ``date`` and a numeric ``stars`` in [1, 5]; ``useful``,
-``funny``, ``cool`` and ``text`` are optional.  Among valid lines the one
-with the latest ``loaded_at`` (then the larger ``line_id``) wins per review
-id and replaces every earlier row of that id.
+``funny``, ``cool`` and ``text`` are optional.  A valid line that repeats an
+earlier one byte for byte is a replay and counts for nothing, also when an edit
+came between.  Among the others the one with the latest ``loaded_at`` (then the
+larger ``line_id``) wins per review id and replaces every earlier row of that id.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from revlens.sources.schemas import REVIEW_COLUMNS
 STRING_FIELDS = ("review_id", "user_id", "business_id", "date")
 REQUIRED_FIELDS = ("review_id", "user_id", "business_id", "date", "stars")
 VERSION_COLUMNS = ("_loaded_at", "_line_id")
+LINE_DIGEST = "_digest"
 
 # Reasons a non-blank line is set aside, in the order they are tested.
 MALFORMED = "malformed"
@@ -45,14 +47,15 @@ def _is_number(type_name: Column) -> Column:
 
 
 def classify_feed(feed: DataFrame) -> DataFrame:
-    """Feed rows with ``kind`` ('blank', 'invalid', 'valid'), ``reason`` and the
-    parsed review fields (null unless valid)."""
+    """Feed rows with ``kind`` ('blank', 'invalid', 'valid'), ``reason``, and the
+    parsed review fields and the line's ``digest`` (null unless valid)."""
     parsed = feed.select(
         "line_id",
         "batch_id",
         "loaded_at",
         F.col("line").rlike(r"^\s*$").alias("blank"),
         F.when(is_one_json_object("line"), F.try_parse_json("line")).alias("obj"),
+        F.unhex(F.sha2("line", 256)).alias("digest"),
     )
     obj = F.col("obj")
     types = {f: _field_type(obj, f) for f in REQUIRED_FIELDS}
@@ -79,13 +82,13 @@ def classify_feed(feed: DataFrame) -> DataFrame:
     kind = F.when(F.col("blank"), F.lit("blank")).when(reason.isNotNull(), F.lit("invalid")).otherwise(
         F.lit("valid")
     )
-    staged = parsed.select("line_id", "batch_id", "loaded_at", "obj", reason.alias("reason"), kind.alias("kind"))
+    staged = parsed.select("line_id", "batch_id", "loaded_at", "obj", "digest", reason.alias("reason"), kind.alias("kind"))
     o = F.col("obj")
 
     def when_valid(c: Column) -> Column:
         return F.when(F.col("kind") == "valid", c)
 
-    return staged.select(
+    row = F.struct(
         "line_id",
         "batch_id",
         "loaded_at",
@@ -100,7 +103,11 @@ def classify_feed(feed: DataFrame) -> DataFrame:
         when_valid(F.try_variant_get(o, "$.cool", "bigint")).alias("cool"),
         when_valid(F.try_variant_get(o, "$.text", "string")).alias("text"),
         when_valid(F.try_variant_get(o, "$.date", "string")).alias("date"),
+        when_valid(F.col("digest")).alias("digest"),
     )
+    # Spark moves a filter on these columns below a projection, and then parses the
+    # line again for each one that the filter mentions; it doesn't pass a generator
+    return staged.select(F.inline(F.array(row)))
 
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:
@@ -109,27 +116,39 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
 
 
 def valid_versions(classified: DataFrame) -> DataFrame:
-    """Valid lines as review rows carrying their version (_loaded_at, _line_id)."""
+    """Valid lines as review rows carrying their version (_loaded_at, _line_id) and _digest."""
     return classified.filter(F.col("kind") == "valid").select(
         *REVIEW_COLUMNS,
         F.col("loaded_at").alias("_loaded_at"),
         F.col("line_id").alias("_line_id"),
+        F.col("digest").alias(LINE_DIGEST),
     )
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """The winning version of every review id: latest _loaded_at, then larger _line_id.
+def _best(versions: DataFrame, keys: list[str], choose) -> DataFrame:
+    """One whole row for each key, by its version.
 
-    ``max_by`` combines map-side, so each review id is reduced to one row per
-    task before the shuffle.
+    ``min_by`` and ``max_by`` combine map-side, so each key is reduced to one
+    row per task before the shuffle.
     """
-    cols = [*REVIEW_COLUMNS, *VERSION_COLUMNS]
+    row = F.struct(*[F.col(c) for c in versions.columns])
     order = F.struct(*[F.col(c) for c in VERSION_COLUMNS])
-    return (
-        versions.groupBy("review_id")
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("v"))
-        .select(*[F.col("v")[c].alias(c) for c in cols])
-    )
+    return versions.groupBy(*keys).agg(choose(row, order).alias("_best")).select("_best.*")
+
+
+def first_arrivals(versions: DataFrame) -> DataFrame:
+    """Each distinct line once, as it first arrived: the versions without replays.
+
+    A replay can come long after its line.  State that is kept between batches
+    therefore holds the first arrival of every line, not only the winners.
+    """
+    return _best(versions, ["review_id", LINE_DIGEST], F.min_by)
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The winning version of every review id: of the lines that are no replay the
+    one with the latest _loaded_at, then the larger _line_id."""
+    return _best(first_arrivals(versions), ["review_id"], F.max_by)
 
 
 def apply_versions(reviews: DataFrame, winners: DataFrame) -> DataFrame:

@@ -33,8 +33,7 @@ def feed_edit_history(reviews: DataFrame, feed: DataFrame) -> DataFrame:
     the latest line before them that is no replay, and the first one with the
     review table, if its rows of that review agree on stars.
     """
-    lines = feed.select("line_id", F.sha2("line", 256).alias("digest"))
-    valid = classify_feed(feed).filter(F.col("kind") == "valid").select("review_id", "line_id", "loaded_at", "stars").join(lines, "line_id")
+    valid = classify_feed(feed).filter(F.col("kind") == "valid").select("review_id", "line_id", "loaded_at", "stars", "digest")
     before = reviews.groupBy("review_id").agg(F.min("stars").alias("low"), F.max("stars").alias("high"))
     loaded = Window.partitionBy("review_id").orderBy("loaded_at", "line_id")
     same = Window.partitionBy("review_id", "digest").orderBy("loaded_at", "line_id")
@@ -119,12 +118,12 @@ valid AS (
          TRY_CAST(line ->> '$.funny' AS BIGINT) AS funny,
          TRY_CAST(line ->> '$.cool' AS BIGINT) AS cool,
          line ->> '$.text' AS text, line ->> '$.date' AS date,
-         loaded_at, line_id
+         loaded_at, line_id, row_number() OVER (PARTITION BY line ORDER BY loaded_at, line_id) > 1 AS is_replay
   FROM classified WHERE NOT blank AND reason IS NULL),
 winners AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY loaded_at DESC, line_id DESC) AS rn
-    FROM valid) WHERE rn = 1),
+    FROM valid WHERE NOT is_replay) WHERE rn = 1),
 merged AS (
   SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date FROM reviews
   WHERE review_id NOT IN (SELECT review_id FROM winners)

@@ -1,11 +1,11 @@
 """Streaming upsert of the review feed, and reports over the feed stream.
 
 The review table is kept as an immutable base plus a *delta*: the winning
-feed version of every review id fed so far.  Choosing the latest version is
-associative, so every micro-batch writes only its own winners, as an
-attempt at its epoch (a replayed epoch writes a new attempt that
-supersedes the old one; nothing is deleted); readers take the latest
-version per review id across epochs.  The
+feed version of every review id fed so far.  A line may come again much later,
+which must change nothing, so every micro-batch writes the first arrival of each
+of its lines, as an attempt at its epoch (a replayed epoch writes a new attempt
+that supersedes the old one; nothing is deleted); readers drop repeated lines and
+take the latest version per review id across epochs.  The
 write per micro-batch grows with the batch, not with the feed so far or
 the review table.  Bad lines go to the quarantine folder of the epoch.
 Reading the table is ``apply_versions(base, delta)``; folding the delta
@@ -21,6 +21,7 @@ from revlens.functions.columns import review_instant_utc
 from revlens.operators.feed import (
     apply_versions,
     classify_feed,
+    first_arrivals,
     latest_versions,
     quarantine_rows,
     valid_versions,
@@ -64,7 +65,7 @@ class FeedUpsert:
         classified = classify_feed(batch).persist()
         try:
             write_epoch(quarantine_rows(classified), self.quarantine_dir, epoch_id)
-            write_epoch(latest_versions(valid_versions(classified)), self.delta_dir, epoch_id)
+            write_epoch(first_arrivals(valid_versions(classified)), self.delta_dir, epoch_id)
         finally:
             classified.unpersist()
         if self.businesses is not None and self.base is not None:
