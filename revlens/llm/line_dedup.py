@@ -49,7 +49,8 @@ def drop_shared_lines(
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     keys = F.filter(_line_keys(F.col("text"), min_chars), lambda k: k.isNotNull())
     held = stored(rows.select("doc_id", F.explode(F.array_distinct(keys)).alias("key")))
-    shared = held.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper")).filter(F.col("n") >= min_docs)
+    # stored, so that Spark can split the rows of a line that very many documents hold when it joins
+    shared = stored(held.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper")).filter(F.col("n") >= min_docs))
     drops = (
         held.join(shared, "key")
         .filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
