@@ -5,8 +5,8 @@ words are a class each, all others fall into classes by their ending.  The class
 is predicted from hashed features of the three classes before it, the word's
 place in the class from word counts, with one count left for unknown words.
 
-Features of the words themselves then correct the guess: two skips, the bigram
-and the trigram.  Each multiplies the probability of every word that followed
+Features of the words themselves then correct the guess: the bigram and the
+trigram.  Each multiplies the probability of every word that followed
 its context by a weight above 1, so it moves both the class and the word in it.
 The weights follow from counts in closed form, and so does their normaliser:
 
@@ -34,6 +34,7 @@ from itertools import count, islice
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +49,8 @@ BASE = CLASSES + 1
 # Rows of hashed features; each has a weight for every class.
 FEATURE_ROWS = 1 << 14
 UPDATES = 10
-# Weight of the guess so far against the counts after a context: two skips, bigram, trigram.
-PRIORS = (1000, 1000, 100, 10)
+# Weight of the guess so far against the counts after a context: bigram, trigram.
+PRIORS = (100, 10)
 # Words whose counts are sent to the workers, at most.
 FREQUENT = 1 << 18
 END = b""
@@ -104,8 +105,8 @@ class Model:
 
     @property
     def width(self) -> int:
-        """Bits of a word feature's hash; they grow with the corpus, so that one in thousands at most meets another."""
-        return min(64, max(40, self.n_tokens.bit_length() + 14))
+        """Bits of a word feature's hash; they grow with the corpus, so that one in a hundred at most meets another."""
+        return min(64, max(30, self.n_tokens.bit_length() + 7))
 
 
 class _Lexicon:
@@ -187,6 +188,21 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(plain, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values, ascending.  Sorting is much faster here than ``np.unique``, which hashes them."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
+def _places(values: np.ndarray) -> np.ndarray:
+    """For each value its place among the distinct ones."""
+    order = np.argsort(values)
+    ascending = values[order]
+    places = np.empty(len(values), np.int64)
+    places[order] = np.cumsum(np.concatenate([[0], ascending[1:] != ascending[:-1]]))
+    return places
+
+
 def _feature(kind: int, context: np.ndarray, word: np.ndarray | np.uint64) -> np.ndarray:
     """Hashes of words after contexts."""
     h = (context + np.uint64(kind)) * np.uint64(0x9E3779B97F4A7C15)
@@ -204,24 +220,27 @@ class _Chunk:
     words: np.ndarray
 
     @staticmethod
-    def read(row: dict) -> _Chunk:
-        return _Chunk(*(_unpacked(row[c], np.int32) for c in ("sizes", "numbers")), _unpacked(row["words"], np.int64).reshape(-1, 3))
+    def read(row: dict, model: Model) -> _Chunk:
+        codes = np.cumsum(_unpacked(row["words"], np.uint64), dtype=np.uint64).view(np.int64)
+        known = _found(model.codes, codes)
+        counts = np.where(known >= 0, model.counts[known], -1) if len(model.codes) else np.full(len(codes), -1)
+        words = np.stack([codes, _unpacked(row["classes"], np.uint8).astype(np.int64), counts], axis=1)
+        return _Chunk(*(_unpacked(row[c], np.int32) for c in ("sizes", "numbers")), words)
 
     def places(self) -> np.ndarray:
         return np.arange(len(self.numbers)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
 
     def keys(self, width: int) -> list[np.ndarray]:
-        """Hashes to count: two skips, bigram and trigram of each token; to ask for: rare words, and ends after each word.
+        """Hashes to count: bigram and trigram of each token; to ask for: rare words.
 
         Those of rare words are whole, all others so many bits wide.
         """
         codes = self.words[:, 0].view(np.uint64)
         word, place = codes[self.numbers], self.places()
-        third, second, first = (np.where(place >= n, np.roll(word, n), np.uint64(0)) for n in (3, 2, 1))
-        end = np.uint64(xxhash.xxh64_intdigest(END))
-        features = [_feature(3, third, word), _feature(2, second, word), _feature(1, first, word), _feature(4, _feature(5, second, first), word)]
-        *features, ends, later_ends = (f >> np.uint64(64 - width) << np.uint64(64 - width) for f in (*features, _feature(1, codes, end), _feature(2, codes, end)))
-        return [*features, codes[self.words[:, 2] < 0], ends, later_ends]
+        second, first = (np.where(place >= n, np.roll(word, n), np.uint64(0)) for n in (2, 1))
+        hashes = [_feature(1, first, word), _feature(2, _feature(3, second, first), word)]
+        bigrams, trigrams = (f >> np.uint64(64 - width) << np.uint64(64 - width) for f in hashes)
+        return [bigrams, trigrams, codes[self.words[:, 2] < 0]]
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -334,16 +353,17 @@ def learn(texts: DataFrame, updates: int = UPDATES) -> Model:
     return model
 
 
-def _feature_counts(chunks: DataFrame, width: int) -> DataFrame:
+def _feature_counts(chunks: DataFrame, shared: Broadcast[Model]) -> DataFrame:
     """``chunk, part, n``: for each chunk the counts over all learnt texts of its distinct hashes, in parts by their upper bits."""
-    bits = max(3, chunks.count().bit_length() - 1)
+    # a task counts the hashes of about four chunks
+    bits = max(3, chunks.count().bit_length() - 2)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()):
-            chunk = _Chunk.read(row)
+            chunk = _Chunk.read(row, shared.value)
             learnt = np.repeat(np.array(row["learnt"], bool), chunk.sizes)
-            *features, rare, ends, later_ends = chunk.keys(width)
-            every = np.unique(np.concatenate([*features, rare, ends, later_ends]))
+            *features, rare = chunk.keys(shared.value.width)
+            every = _distinct(np.concatenate([*features, rare]))
             seen, times = np.unique(np.concatenate([f[learnt] for f in features]), return_counts=True)
             n = np.zeros(len(every), np.uint32)
             n[np.searchsorted(every, seen)] = times
@@ -371,20 +391,17 @@ def _feature_counts(chunks: DataFrame, width: int) -> DataFrame:
         found = np.split(total, np.cumsum([len(k) for k in keys])[:-1])
         return pa.table({"chunk": part["chunk"], "part": part["part"], "n": pa.array([_packed(f) for f in found], pa.binary())})
 
-    asked = chunks.select("chunk", "learnt", "sizes", "numbers", "words").mapInArrow(ask, "chunk long, part int, keys binary, n binary")
+    asked = chunks.drop("ids").mapInArrow(ask, "chunk long, part int, keys binary, n binary")
     return asked.groupBy("part").applyInArrow(answer, "chunk long, part int, n binary")
 
 
 def _corrected(guess: np.ndarray, chunk: _Chunk, found: list[np.ndarray], counts: np.ndarray, n_texts: int) -> np.ndarray:
     """Probabilities of all tokens, from guesses and the counts of the chunk's features."""
-    *features, _, ends, later_ends = found
+    *features, _ = found
     place, number = chunk.places(), chunk.numbers
-    # what follows a context at each distance: its occurrences, but for those too close to the end
-    second = counts - ends
-    third = second - later_ends
-    first = np.where(place >= 1, counts[np.roll(number, 1)], n_texts)
-    followed = [third[np.roll(number, 3)], second[np.roll(number, 2)], first, np.roll(features[2], 1)]
-    for n, total, prior, least in zip(features, followed, PRIORS, (3, 2, 0, 1)):
+    # each context is followed as often as it occurs
+    followed = [np.where(place >= 1, counts[np.roll(number, 1)], n_texts), np.roll(features[0], 1)]
+    for n, total, prior, least in zip(features, followed, PRIORS, (0, 1)):
         guess = np.where(place >= least, (n + prior * guess) / (total + prior), guess)
     return guess
 
@@ -402,23 +419,25 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, run, sizes in _chunks(batches):
             numbers, table = _lexicon(shared.value).look_up(run)
-            own, numbers = np.unique(numbers, return_inverse=True)
+            # words in the order of their hashes, of which only the distances are kept
+            codes = table[numbers, 0].view(np.uint64)
+            own, first = np.unique(codes, return_index=True)
             ids, learnt = zip(*rows)
-            data = [_packed(sizes.astype(np.int32)), _packed(numbers.astype(np.int32)), _packed(table[own].ravel())]
+            classes = table[numbers[first], 1].astype(np.uint8)
+            data = [sizes.astype(np.int32), _places(codes).astype(np.int32), np.diff(own, prepend=np.uint64(0)), classes]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([uuid.uuid4().int >> 65]), pa.array([ids], pa.list_(pa.int64())), pa.array([learnt], pa.list_(pa.bool_())), *(pa.array([d], pa.binary()) for d in data)],
-                ["chunk", "ids", "learnt", "sizes", "numbers", "words"],
+                [pa.array([uuid.uuid4().int >> 65]), pa.array([ids], pa.list_(pa.int64())), pa.array([learnt], pa.list_(pa.bool_())), *(pa.array([_packed(d)], pa.binary()) for d in data)],
+                ["chunk", "ids", "learnt", "sizes", "numbers", "words", "classes"],
             )
 
     def score(texts: pa.Table, counted: pa.Table) -> pa.Table:
         m, row = shared.value, texts.to_pylist()[0]
-        chunk = _Chunk.read(row)
+        chunk = _Chunk.read(row, m)
         keys = chunk.keys(m.width)
-        every = np.unique(np.concatenate(keys))
         n = np.concatenate([_unpacked(c.as_py(), np.uint32) for c in counted.sort_by("part")["n"]]).astype(np.int64)
-        found = [n[np.searchsorted(every, k)] for k in keys]
+        found = np.split(n[_places(np.concatenate(keys))], np.cumsum([len(k) for k in keys])[:-1])
         _, word_classes, counts = chunk.words.T.copy()
-        counts[counts < 0] = found[4]
+        counts[counts < 0] = found[2]
         classes, times_seen = word_classes[chunk.numbers], counts[chunk.numbers]
         contexts, place = np.unique(_contexts(classes, chunk.sizes), return_inverse=True)
         # in parts, as a chunk may hold many contexts
@@ -433,9 +452,9 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
         })
 
     rows = docs.select("doc_id", "learnt", text_bytes("text").alias("text"))
-    kind = "chunk long, ids array<long>, learnt array<boolean>, sizes binary, numbers binary, words binary"
+    kind = "chunk long, ids array<long>, learnt array<boolean>, sizes binary, numbers binary, words binary, classes binary"
     chunks = stored(rows.mapInArrow(number, kind))
-    return chunks.groupBy("chunk").cogroup(_feature_counts(chunks, model.width).groupBy("chunk")).applyInArrow(
+    return chunks.groupBy("chunk").cogroup(_feature_counts(chunks, shared).groupBy("chunk")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
 

@@ -90,17 +90,18 @@ def test_language_model_tells_word_pairs_apart(spark):
 def test_language_model_probabilities_sum_to_one():
     texts = [t.split() + [""] for t in ("a b c d", "a b d", "b c", "c", "", "a b c a b c", "d d d d")]
     words = ["", "a", "b", "c", "d", "unknown"]
-    after = [Counter((t[i - n], t[i]) for t in texts for i in range(n, len(t))) for n in (3, 2, 1)]
+    after = [Counter((t[i - n], t[i]) for t in texts for i in range(n, len(t))) for n in (2, 1)]
     after.append(Counter(((["start", *t])[i - 1], t[i - 1], t[i]) for t in texts for i in range(1, len(t))))
     counts = np.array([sum(t.count(w) for t in texts) for w in words])
     for before in ([], ["a"], ["a", "b"], ["a", "b", "c"], ["d", "c", "unknown"], ["b", "c", "a", "b"]):
         runs = [[*before, w] for w in words]
         flat = [(["start", *r], i + 1) for r in runs for i in range(len(r))]
         chunk = maxent._Chunk(np.full(len(runs), len(before) + 1), np.array([words.index(w) for r in runs for w in r]), np.zeros((len(words), 3), np.int64))
-        found = [np.array([c[r[max(i - n, 0)], r[i]] for r, i in flat]) for c, n in zip(after, (3, 2, 1))]
-        found[2] = np.array([n if i > 1 else sum(t[0] == r[i] for t in texts) for n, (r, i) in zip(found[2], flat)])
-        found.append(np.array([after[3][r[max(i - 2, 0)], r[i - 1], r[i]] for r, i in flat]))
-        found += [None, *(np.array([c[w, ""] for w in words]) for c in (after[2], after[1]))]
+        found = [
+            np.array([after[1][r[i - 1], r[i]] if i > 1 else sum(t[0] == r[i] for t in texts) for r, i in flat]),
+            np.array([after[2][r[max(i - 2, 0)], r[i - 1], r[i]] for r, i in flat]),
+            None,
+        ]
         p = maxent._corrected(np.full(len(flat), 1 / len(words)), chunk, found, counts, len(texts))
         assert math.isclose(p[len(before) :: len(before) + 1].sum(), 1)
 
