@@ -106,7 +106,7 @@ class Model:
     @property
     def width(self) -> int:
         """Bits of a word feature's hash; they grow with the corpus, so that one in a hundred at most meets another."""
-        return min(64, max(30, self.n_tokens.bit_length() + 7))
+        return min(64, max(30, self.n_tokens.bit_length() + 8))
 
 
 class _Lexicon:
@@ -221,9 +221,9 @@ class _Chunk:
 
     @staticmethod
     def read(row: dict, model: Model) -> _Chunk:
-        codes = np.cumsum(_unpacked(row["words"], np.uint64), dtype=np.uint64).view(np.int64)
-        known = _found(model.codes, codes)
-        counts = np.where(known >= 0, model.counts[known], -1) if len(model.codes) else np.full(len(codes), -1)
+        frequent = np.cumsum(_unpacked(row["frequent"], np.uint32))
+        rare = np.cumsum(_unpacked(row["rare"], np.uint64), dtype=np.uint64).view(np.int64)
+        codes, counts = np.concatenate([model.codes[frequent], rare]), np.concatenate([model.counts[frequent], np.full(len(rare), -1)])
         words = np.stack([codes, _unpacked(row["classes"], np.uint8).astype(np.int64), counts], axis=1)
         return _Chunk(*(_unpacked(row[c], np.int32) for c in ("sizes", "numbers")), words)
 
@@ -292,7 +292,7 @@ def learn(texts: DataFrame, updates: int = UPDATES) -> Model:
     sizes = np.ones(CLASSES)
     for r in words.filter(~F.col("code").isin(list(heads))).groupBy("ending").agg((F.sum("n") + F.count(F.lit(1))).alias("size")).collect():
         sizes[r.ending] += r["size"]
-    known = frequent_words(words).select("code", "n").orderBy("code").toArrow()
+    known = frequent_words(words).select("code", "n").toArrow().sort_by("code")
     model = Model(n_texts, total.n, total.v, heads, known["code"].to_numpy(), known["n"].to_numpy(), sizes)
     shared = spark.sparkContext.broadcast(model)
 
@@ -305,9 +305,11 @@ def learn(texts: DataFrame, updates: int = UPDATES) -> Model:
         found = np.flatnonzero(seen)
         for at in range(0, len(found), 1 << 18):
             part = found[at : at + (1 << 18)]
-            yield pa.RecordBatch.from_arrays([pa.array(part // CLASSES), pa.array(part % CLASSES), pa.array(seen[part])], ["context", "next", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(seen[part])], ["place", "n"])
 
-    follows = stored(texts.mapInArrow(follow, "context long, next long, n long").groupBy("context", "next").agg(F.sum("n").alias("n")))
+    # a place is a context and what follows it, in one number, to shuffle less
+    places = texts.mapInArrow(follow, "place int, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    follows = stored(places.select(F.floor(F.col("place") / CLASSES).alias("context"), (F.col("place") % CLASSES).cast("long").alias("next"), "n"))
 
     def observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(FEATURE_ROWS * CLASSES)
@@ -315,12 +317,12 @@ def learn(texts: DataFrame, updates: int = UPDATES) -> Model:
             context, following, n = (c.to_numpy() for c in b.columns)
             for rows in feature_rows(context).T:
                 total += np.bincount(rows * CLASSES + following, n, len(total))
-        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["sums"])
+        yield pa.RecordBatch.from_arrays([pa.array([_packed(total.astype(np.float32).ravel())], pa.binary())], ["sums"])
 
     def summed(parts: DataFrame) -> np.ndarray:
         total = np.zeros(FEATURE_ROWS * CLASSES)
-        for r in parts.collect():  # one row of 3 MB from each of 8 tasks
-            total += np.frombuffer(r.sums, np.float32)
+        for r in parts.collect():  # one row of 3 MB at most from each of 8 tasks
+            total += _unpacked(r.sums, np.float32)
         return total.reshape(FEATURE_ROWS, CLASSES)
 
     # contexts are bounded in number, so a fixed number of tasks holds them and their sums at any size of the corpus
@@ -343,7 +345,7 @@ def learn(texts: DataFrame, updates: int = UPDATES) -> Model:
                         order = np.argsort(rows, kind="stable")
                         own, first = np.unique(rows[order], return_index=True)
                         total[own] += np.add.reduceat(p[order], first)
-            yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["sums"])
+            yield pa.RecordBatch.from_arrays([pa.array([_packed(total.astype(np.float32).ravel())], pa.binary())], ["sums"])
 
         believed = summed(contexts.coalesce(8).mapInArrow(expected, "sums binary"))
         # the gradient, in steps scaled by how often a feature occurs; five features share each prediction
@@ -419,15 +421,22 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, run, sizes in _chunks(batches):
             numbers, table = _lexicon(shared.value).look_up(run)
-            # words in the order of their hashes, of which only the distances are kept
-            codes = table[numbers, 0].view(np.uint64)
+            # frequent words by their places in the model, then rare ones by their hashes, both as distances
+            codes = table[numbers, 0]
             own, first = np.unique(codes, return_index=True)
+            is_rare = table[numbers[first], 2] < 0
+            order = np.argsort(is_rare, kind="stable")
+            rank = np.empty(len(own), np.int32)
+            rank[order] = np.arange(len(own), dtype=np.int32)
+            frequent, rare = np.searchsorted(shared.value.codes, own[~is_rare]), own[is_rare].view(np.uint64)
             ids, learnt = zip(*rows)
-            classes = table[numbers[first], 1].astype(np.uint8)
-            data = [sizes.astype(np.int32), _places(codes).astype(np.int32), np.diff(own, prepend=np.uint64(0)), classes]
+            data = [
+                sizes.astype(np.int32), rank[_places(codes)], np.diff(frequent, prepend=0).astype(np.uint32),
+                np.diff(rare, prepend=np.uint64(0)), table[numbers[first[order]], 1].astype(np.uint8),
+            ]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([uuid.uuid4().int >> 65]), pa.array([ids], pa.list_(pa.int64())), pa.array([learnt], pa.list_(pa.bool_())), *(pa.array([_packed(d)], pa.binary()) for d in data)],
-                ["chunk", "ids", "learnt", "sizes", "numbers", "words", "classes"],
+                ["chunk", "ids", "learnt", "sizes", "numbers", "frequent", "rare", "classes"],
             )
 
     def score(texts: pa.Table, counted: pa.Table) -> pa.Table:
@@ -452,7 +461,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
         })
 
     rows = docs.select("doc_id", "learnt", text_bytes("text").alias("text"))
-    kind = "chunk long, ids array<long>, learnt array<boolean>, sizes binary, numbers binary, words binary, classes binary"
+    kind = "chunk long, ids array<long>, learnt array<boolean>, sizes binary, numbers binary, frequent binary, rare binary, classes binary"
     chunks = stored(rows.mapInArrow(number, kind))
     return chunks.groupBy("chunk").cogroup(_feature_counts(chunks, shared).groupBy("chunk")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, base_score double, score double"
