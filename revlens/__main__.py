@@ -8,6 +8,7 @@ Jobs and their arguments:
   similar_businesses  RATINGS_CSV OUTPUT_CSV_DIR
   load_ratings        RATINGS_CSV TABLE_DIR
   load_businesses     BUSINESSES_JSONL TABLE_DIR
+  load_reviews        REVIEWS_JSONL TABLE_DIR
   dedupe_reviews      REVIEWS_JSONL TABLE_DIR
   rating_model        RATINGS_CSV MODEL_DIR PREDICTIONS_DIR
   ingest_review_feed  REVIEWS_JSONL FEED_TABLE STORE_DIR [TABLE_DIR]

@@ -17,6 +17,7 @@ from revlens.operators import feed as feed_ops
 from revlens.operators.relational import drop_header_rows, measure_desc_key_asc, project_required
 from revlens.plans.cities import city_ratings
 from revlens.plans.directory import load_businesses
+from revlens.plans.history import load_reviews
 from revlens.plans.layouts import compare_layouts, top_businesses_by_layout
 from revlens.plans.quality import dedupe_reviews
 from revlens.plans.recommend import BiasModel, fit_bias_model, rating_model, rating_pairs
@@ -100,6 +101,11 @@ def load_businesses_job(spark: SparkSession, businesses_path: str, table_path: s
     write_table(load_businesses(scan_businesses(spark, businesses_path)), table_path)
 
 
+def load_reviews_job(spark: SparkSession, reviews_path: str, table_path: str) -> None:
+    """The current version of each review as a table."""
+    write_table(load_reviews(scan_reviews(spark, reviews_path)), table_path)
+
+
 def fit_text_ratings_job(spark: SparkSession, reviews_path: str, model_path: str) -> str:
     """Learn stars from all review texts and save the model."""
     return fit_text_ratings(rated_texts(scan_reviews(spark, reviews_path))).save(model_path)
@@ -248,6 +254,7 @@ JOBS = {
     "similar_businesses": similar_businesses_job,
     "load_ratings": load_ratings_job,
     "load_businesses": load_businesses_job,
+    "load_reviews": load_reviews_job,
     "dedupe_reviews": dedupe_reviews_job,
     "rating_model": rating_model_job,
     "ingest_review_feed": ingest_review_feed_job,
