@@ -140,7 +140,11 @@ def language_of(profiles: Profiles, text_col: str = "text") -> Column:
 
 
 def predict_languages(docs: DataFrame) -> DataFrame:
-    """One row per document with its language, learnt from four fifths of the documents."""
+    """One row per document with its language, learnt from four fifths of the documents.
+
+    Texts that are null or hold no letter are ``und``.  Rows without an id count as
+    learnt from, repeated rows each keep a row.
+    """
     held_out = F.coalesce(id_remainder("doc_id", 5) == 0, F.lit(False))
     profiles = learn_profiles(docs.filter(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), language_of(profiles).alias("found")).select(

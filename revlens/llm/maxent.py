@@ -469,7 +469,11 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
-    """Scores of all documents, learnt from those outside the held-out seventh."""
+    """Scores of all documents, learnt from those outside the held-out seventh.
+
+    Null texts are empty, of one token: their end.  Rows without an id count as
+    learnt from; repeated rows each keep a row and count each time.
+    """
     held_out = F.coalesce(id_remainder("doc_id", 7) == 2, F.lit(False))
     model = learn(docs.filter(~held_out).select(text_bytes("text").alias("text")))
     return score_texts(docs.select("doc_id", "text", (~held_out).alias("learnt")), model).select(

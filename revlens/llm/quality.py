@@ -152,7 +152,11 @@ def fit_documents(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, accept: float = ACCEPT) -> DataFrame:
-    """One row per document with its score, learnt from three quarters of the labelled ones."""
+    """One row per document with its score, learnt from three quarters of the labelled ones.
+
+    Null texts score like empty ones.  Rows without an id are scored but never
+    learnt from; repeated rows each keep a row.
+    """
     measured = stored(docs.select("doc_id", text_statistics().alias("statistics")))
     scored = measured.select("doc_id", quality_score(fit_documents(measured, labels), F.col("statistics")).alias("score"))
     return scored.select(
