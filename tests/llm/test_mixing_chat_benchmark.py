@@ -67,20 +67,29 @@ def test_every_shared_window_is_found(spark):
     table = spark.createDataFrame(items, "item_id string, text string")
     docs = corpus(spark, texts)
     assert {r[0]: tuple(r[1:6]) for r in decontaminate.contamination(docs, table).collect()} == want
-    blocks = docs.select("doc_id", decontaminate.benchmark_matches(table, block_bytes=40).alias("m")).collect()
-    assert {r.doc_id: (r.m.n_words, r.m.n_hit, len(r.m["items"])) for r in blocks} == {i: w[:3] for i, w in want.items()}
+    # a filter that lets nearly all windows through changes nothing
+    full = decontaminate.benchmark_matches(docs, table, max_filter_bits=64).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, len(r["items"])) for r in full} == {i: w[:3] for i, w in want.items()}
     assert {r.doc_id for r in decontaminate.drop_contaminated(docs, table).collect()} == {i for i, w in want.items() if not w[4]}
     assert decontaminate.drop_contaminated(docs, table.limit(0)).count() == len(texts)
 
 
-def test_repeated_items_share_no_block(spark, monkeypatch):
-    sent, broadcast = [], spark.sparkContext.broadcast
-    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda rows: sent.append(rows) or broadcast(rows))
-    items = spark.createDataFrame([("one", "a b c d")] * 50 + [("two", "e f g")], "item_id string, text string")
-    docs = corpus(spark, ["x a b c d e f g", "a b c"])
-    found = docs.select("doc_id", decontaminate.benchmark_matches(items, block_bytes=8).alias("m")).collect()
-    assert {r.doc_id: (r.m.n_words, r.m.n_hit, r.m["items"]) for r in found} == {0: (8, 7, ["one", "two"]), 1: (3, 0, [])}
-    assert sorted(r for rows in sent for r in rows) == [("one", b"a b c d"), ("two", b"e f g")]
+def test_repeated_items_and_rows(spark):
+    items = spark.createDataFrame([("one", "a b c d")] * 50 + [("two", "e f g"), (None, "B c")], "item_id string, text string")
+    docs = corpus(spark, ["x a b c d e f g", "a b", (None, "x a b c d e f g"), (1, "a b")])
+    found = sorted((r.doc_id or -1, r.n_words, r.n_hit, r["items"]) for r in decontaminate.benchmark_matches(docs, items).collect())
+    assert found == [(-1, 8, 7, ["", "one", "two"])] * 2 + [(1, 2, 0, [])] * 2
+
+
+def test_instruction_shared_by_very_many_items(spark):
+    shared = " ".join(f"s{i}" for i in range(20))
+    items = spark.range(25_000).select(F.col("id").cast("string").alias("item_id"), F.concat(F.lit(shared + " q"), "id", F.lit(" end")).alias("text"))
+    # each window inside the instruction is stored once, not once for each item
+    windows = decontaminate.item_windows(items)
+    assert windows.filter(F.size("items") > 1).count() == 8 and windows.count() == 8 + 2 * 25_000
+    docs = corpus(spark, [f"{shared} other", f"x {shared} q7 end", "s1 s2 s3 q7 end"] + [f"{i} {shared}" for i in range(40)])
+    found = {r.doc_id: (r.n_hit, r.n_items) for r in decontaminate.contamination(docs, items).collect()}
+    assert found == {0: (20, 25_000), 1: (22, 25_000), 2: (0, 0)} | {i: (20, 25_000) for i in range(3, 43)}
 
 
 # made-up turns; some hold the template's own control strings
