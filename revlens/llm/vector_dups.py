@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by counting collisions of one-dimensional projections.
 
 Two unit vectors at cosine c lie sqrt(2 - 2c) apart, and so, on average, do
-their values on any random line.  On many such lines a window is centred on
-each vector; pairs that fall into each other's windows often enough are
-verified by their cosine.  Window and count are calibrated so that a pair right
+their values on any random line.  The vectors are sorted along many such lines,
+and on each a window is centred on every vector; pairs that fall into each other's
+windows often enough are verified by their cosine.  Window and count are calibrated so that a pair right
 at the threshold passes with a probability of RECALL.
 
 Comparing all vectors on every line would take quadratic work.  Lines are first
@@ -30,13 +30,14 @@ from revlens.operators.components import connected_components
 MIN_COSINE = 0.9
 RECALL = 0.9995
 SEED = 7
-LINES = 24
+LINES = 32
 # Half-width of a window, in standard deviations of a pair at the threshold.
 WINDOW = 1.5
 # Members of an average cell, and of the largest part of a cell compared in one task.
 CELL_ROWS = 512
 PART_ROWS = 4096
-_AT_ONCE = 512
+# Members whose windows are searched together; small enough for a core's cache.
+_AT_ONCE = 128
 
 
 def meeting_plan(rows: int, min_cosine: float, recall: float = RECALL) -> tuple[int, int]:
@@ -73,6 +74,36 @@ def _forest(n: int, i: np.ndarray, j: np.ndarray, root: np.ndarray) -> np.ndarra
             root = root[root]
 
 
+def sorted_windows(places: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each member's rank on a line, the first rank in the window around it, and how many the window holds."""
+    order = np.argsort(places)
+    ranked = places[order]
+    low, high = np.searchsorted(ranked, places - reach), np.searchsorted(ranked, places + reach, "right")
+    # the smallest type for ranks: a rank below the window wraps around to a number beyond its size
+    kind = np.min_scalar_type(len(places))
+    rank = np.empty(len(places), kind)
+    rank[order] = np.arange(len(places), dtype=kind)
+    return rank, low.astype(kind), (high - low).astype(kind)
+
+
+def colliding_pairs(unit: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs i < j of unit vectors that share windows on enough lines, in batches."""
+    lines = np.random.default_rng(SEED + 1).standard_normal((unit.shape[1], LINES))
+    reach, least = WINDOW * math.sqrt(2 - 2 * min_cosine), least_collisions()
+    windows = [sorted_windows(line, reach) for line in (unit @ lines).T]
+    n = len(unit)
+    for at in range(0, n, _AT_ONCE):
+        end = min(n, at + _AT_ONCE)
+        count = np.zeros((end - at, n - at), np.uint8)
+        beyond, hit = np.empty(count.shape, windows[0][0].dtype), np.empty(count.shape, bool)
+        for rank, low, held in windows:
+            np.subtract(rank[None, at:], low[at:end, None], out=beyond)
+            np.less(beyond, held[at:end, None], out=hit)
+            np.add(count, hit.view(np.uint8), out=count)
+        i, j = np.nonzero(count >= least)
+        yield i[i < j] + at, j[i < j] + at
+
+
 def linked_members(
     vectors: np.ndarray, copies: np.ndarray, keys: np.ndarray, repetition: int, part: np.ndarray, min_cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -83,18 +114,9 @@ def linked_members(
     """
     n = len(vectors)
     unit = _unit(vectors)
-    lines = np.random.default_rng(SEED + 1).standard_normal((vectors.shape[1], LINES))
-    places = np.ascontiguousarray((unit @ lines).T.astype(np.float32))
-    reach, least = np.float32(WINDOW * math.sqrt(2 - 2 * min_cosine)), least_collisions()
     links, root = np.zeros(n, np.int64), np.arange(n)
     across = len(np.unique(part)) > 1
-    for at in range(0, n, _AT_ONCE):
-        end = min(n, at + _AT_ONCE)
-        count = np.zeros((end - at, n - at), np.uint8)
-        for line in places:
-            count += np.abs(line[at:end, None] - line[None, at:]) <= reach
-        i, j = np.nonzero(count >= least)
-        i, j = i[i < j] + at, j[i < j] + at
+    for i, j in colliding_pairs(unit, min_cosine):
         if across:
             i, j = i[part[i] != part[j]], j[part[i] != part[j]]
         for k in range(0, len(i), 1 << 16):

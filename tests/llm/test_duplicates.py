@@ -97,6 +97,33 @@ def test_vector_links(spark):
     assert vector_dups.near_duplicate_vectors(rows.limit(0)).collect() == []
 
 
+def test_windows_hold_what_lies_near_on_a_line():
+    rng = np.random.default_rng(8)
+    for n in (1, 200, 300):
+        places = rng.standard_normal(n).round(1)
+        rank, low, held = vector_dups.sorted_windows(places, 0.25)
+        inside = (rank[None, :] - low[:, None]) < held[:, None]
+        assert (inside == (np.abs(places[:, None] - places) <= 0.25)).all()
+
+
+def test_links_are_found_across_many_cells(spark):
+    """4,000 pairs barely above the threshold, among vectors that fall into some sixteen cells each time."""
+    rng = np.random.default_rng(9)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    a = unit(rng.standard_normal((4000, 64)))
+    side = rng.standard_normal(a.shape)
+    side = unit(side - (side * a).sum(axis=1, keepdims=True) * a)
+    cosine = rng.uniform(0.9001, 0.91, (4000, 1))
+    vectors = np.concatenate([a, cosine * a + np.sqrt(1 - cosine**2) * side])
+    assert vector_dups.meeting_plan(len(vectors), 0.9)[0] == 4
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    want = [np.flatnonzero(row >= 0.9) for row in vectors @ vectors.T]
+    got = {r.vec_id: r for r in vector_dups.near_duplicate_vectors(rows).collect()}
+    assert all(got[i].n_links <= len(w) - 1 for i, w in enumerate(want))
+    assert sum(r.n_links for r in got.values()) >= 0.99 * sum(len(w) - 1 for w in want)
+    assert all(r.component_id in (i, i % 4000) for i, r in got.items())
+
+
 def test_parts_of_a_large_cell_find_each_pair_once():
     rng = np.random.default_rng(6)
     x = np.repeat(rng.standard_normal((10, 8)), 4, axis=0) + 0.01 * rng.standard_normal((40, 8))
