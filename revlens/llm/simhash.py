@@ -104,21 +104,19 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     All columns of ``docs`` are kept.  A group whose ids are all null keeps one row.
     """
     columns = docs.columns
-    rows = stored(docs.select(F.col(id_col).alias("doc_id"), fingerprints(text_col).alias("fingerprint")))
+    # texts are fingerprinted once, and found again by a digest
+    digest = F.coalesce(F.md5(text_bytes(text_col)), F.lit(""))
+    rows = stored(docs.select(F.col(id_col).alias("doc_id"), digest.alias("digest"), fingerprints(text_col).alias("fingerprint")))
     groups = group_fingerprints(rows, max_bits=max_bits)
-    # of the rows with the group's smallest id one fingerprint stays, should the id repeat with other texts
+    # of the rows with the group's smallest id one text stays, should the id repeat with others
     stay = (
         rows.distinct().join(groups, "fingerprint")
         .filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy("root", "doc_id").agg(F.min("fingerprint").alias("_kept_fingerprint"))
-        .select(F.coalesce("doc_id", F.lit(0)).alias("_kept_id"), F.isnull("doc_id").alias("_kept_null"), "_kept_fingerprint")
+        .groupBy("root", "doc_id").agg(F.min("digest").alias("_kept_digest"))
+        .select(F.coalesce("doc_id", F.lit(0)).alias("_kept_id"), F.isnull("doc_id").alias("_kept_null"), "_kept_digest")
     )
-    tagged = docs.withColumns({
-        "_kept_id": F.coalesce(F.col(id_col), F.lit(0)), "_kept_null": F.isnull(id_col),
-        # never null, or the join would compute it once more to filter nulls
-        "_kept_fingerprint": F.coalesce(fingerprints(text_col), F.lit(0)),
-    })
-    keys = ["_kept_id", "_kept_null", "_kept_fingerprint"]
+    tagged = docs.withColumns({"_kept_id": F.coalesce(F.col(id_col), F.lit(0)), "_kept_null": F.isnull(id_col), "_kept_digest": digest})
+    keys = ["_kept_id", "_kept_null", "_kept_digest"]
     return tagged.join(stay, keys, "left_semi").dropDuplicates(keys).select(*columns)
 
 

@@ -47,15 +47,16 @@ class Encoder:
     A byte-level tokenizer that splits at words gives a text the ids of its
     words in a row, so those of repeated words are remembered.  Texts with two
     blanks side by side or a blank in front, and other kinds of tokenizers,
-    are encoded whole.  Strings of special tokens in a text are plain text.
+    are encoded whole.  A special token's string in a text becomes that token,
+    as in the library, unless ``plain`` makes it text like any other.
     """
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(spec)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = plain
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
         parts = json.loads(spec)
         split = parts.get("pre_tokenizer") or {}
@@ -66,6 +67,7 @@ class Encoder:
             and not parts.get("normalizer")
             and all(t["special"] for t in parts.get("added_tokens", ()))
         )
+        self._special = [] if plain else [t["content"] for t in parts.get("added_tokens", ())]
         self._model = self._tokenizer.model
         self._words = _Words(self)
 
@@ -82,7 +84,7 @@ class Encoder:
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
-        if not self._by_word or text[0].isspace() or _TWO_BLANKS.search(text):
+        if not self._by_word or text[0].isspace() or _TWO_BLANKS.search(text) or any(s in text for s in self._special):
             return self.ids(text)
         # a line break in front makes the first word like any other that begins a line; its id is cut off
         words = ("\n" + text).replace("\n", " \n").split(" ")[1:]
@@ -113,14 +115,14 @@ class _Words(dict):
         return found
 
 
-_encoders: dict[int, Encoder] = {}
+_encoders: dict[tuple[int, bool], Encoder] = {}
 
 
-def _encoder(spec: str) -> Encoder:
+def _encoder(spec: str, plain: bool) -> Encoder:
     """One encoder for each tokenizer in a worker, which keeps its words between tasks."""
-    key = zlib.crc32(spec.encode())
+    key = zlib.crc32(spec.encode()), plain
     if key not in _encoders:
-        _encoders[key] = Encoder(spec)
+        _encoders[key] = Encoder(spec, plain)
     return _encoders[key]
 
 
@@ -164,6 +166,7 @@ def write_token_files(
     id_col: str = "doc_id",
     text_col: str = "text",
     block_tokens: int = BLOCK_TOKENS,
+    special_as_text: bool = False,
 ) -> None:
     """Encode every whole text and write the ids in ascending id order to a new folder.
 
@@ -171,6 +174,9 @@ def write_token_files(
     come first, rows that share one follow each other.  Every task gets a range
     of ids and holds one block at a time; the range also runs over a hash of
     the text, so that rows with one id or none spread like others.
+
+    A text that holds the string of a special token gets that token.  Where texts
+    come from strangers, ``special_as_text`` keeps them from ending a document.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -178,7 +184,7 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, coder = TaskContext.get().partitionId(), _encoder(spec.value)
+        part, coder = TaskContext.get().partitionId(), _encoder(spec.value, special_as_text)
         end = b"" if end_id is None else int(end_id).to_bytes(coder.width, "little")
         number, size, ids, tokens = 0, 0, [], []
 

@@ -22,15 +22,16 @@ def test_elias_fano_is_small():
     assert len(elias_fano.encode(ends)) < 10_000 * 2
 
 
-def test_files_hold_the_ids_of_whole_texts(spark):
-    texts = ["Plain words, and more.\nNext line: a's b", None, "", "  two  blanks \n\n", "été naïve 12.5 <|endoftext|>\tx", LONG, "a", "a ", "\nb"]
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_files_hold_the_ids_of_whole_texts(spark, special_as_text):
+    texts = ["Plain words, and more.\nNext line: a's b", None, "", "  two  blanks \n\n", "été naïve 12.5 <|endoftext|>\tx", "end<|endoftext|>here, or <|endoftext|>", LONG, "a", "a ", "\nb"]
     docs = corpus(spark, [*texts, (3, "same id"), (None, "no id"), (-5, "below zero")])
     file = token_files.default_tokenizer_file()
     folder = new_folder(spark, "tokens")
-    token_files.write_token_files(docs, folder, file, block_tokens=50)
+    token_files.write_token_files(docs, folder, file, block_tokens=50, special_as_text=special_as_text)
     got = token_files.read_token_files(spark, folder).orderBy("start").collect()
     plain = Tokenizer.from_file(file)
-    plain.encode_special_tokens = True
+    plain.encode_special_tokens = special_as_text
     want = sorted(((r.doc_id, plain.encode(r.text or "", add_special_tokens=False).ids + [2]) for r in docs.collect()), key=lambda r: (r[0] is not None, r[0] or 0))
     assert [r.doc_id for r in got] == [i for i, _ in want]
     crcs = lambda rows: sorted((str(i), n, c) for i, n, c in rows)
