@@ -37,7 +37,7 @@ _HEAD = struct.Struct("<8sIIQQQBqQQ")
 # A block ends with the document that brings it to so many tokens.
 BLOCK_TOKENS = 1 << 21
 # Words whose ids a worker remembers, and as many older ones; those not met again are forgotten.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 150_000
 _TWO_BLANKS = re.compile(r"\s\s")
 
 
