@@ -72,7 +72,8 @@ def link_fingerprints(distinct: DataFrame, col: str = "fingerprint", max_bits: i
     a, b = postings.alias("a"), postings.alias("b")
     near = F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= max_bits
     met = (F.col("a.positions") == F.col("b.positions")) & (F.col("a.bytes") == F.col("b.bytes"))
-    return a.join(b, met & (F.col("a.fp") < F.col("b.fp")) & near).select(F.col("a.fp").alias("src"), F.col("b.fp").alias("dst"))
+    # postings are many times what Spark expects from the stored fingerprints, so they must not be broadcast
+    return a.join(b.hint("merge"), met & (F.col("a.fp") < F.col("b.fp")) & near).select(F.col("a.fp").alias("src"), F.col("b.fp").alias("dst"))
 
 
 def group_fingerprints(rows: DataFrame, id_col: str = "doc_id", max_bits: int = MAX_BITS) -> DataFrame:
@@ -83,17 +84,17 @@ def group_fingerprints(rows: DataFrame, id_col: str = "doc_id", max_bits: int =
     """
     own = stored(rows.groupBy("fingerprint").agg(F.min(id_col).alias("low")))
     roots = connected_components(link_fingerprints(own, max_bits=max_bits))
-    joined = own.join(roots, own.fingerprint == roots.node, "left").select(
+    joined = own.join(roots.hint("merge"), own.fingerprint == roots.node, "left").select(
         "fingerprint", "low", F.coalesce("component", "fingerprint").alias("root")
     )
     lows = joined.groupBy("root").agg(F.min("low").alias("component_id"))
-    return joined.join(lows, "root").select("fingerprint", "component_id", "root")
+    return joined.join(lows.hint("merge"), "root").select("fingerprint", "component_id", "root")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_bits: int = MAX_BITS) -> DataFrame:
     """One row per document: its id, its fingerprint in hexadecimal, and the smallest id of its group."""
     rows = stored(docs.select(F.col(id_col).alias("doc_id"), fingerprints(text_col).alias("fingerprint")))
-    return rows.join(group_fingerprints(rows, max_bits=max_bits), "fingerprint").select(
+    return rows.join(group_fingerprints(rows, max_bits=max_bits).hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -6,8 +6,10 @@ from collections import defaultdict
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from revlens.llm import line_dedup, simhash, vector_dups
+from revlens.llm.common import stored
 from tests.llm.corpus import LONG, corpus
 
 
@@ -48,6 +50,13 @@ def test_links_of_close_fingerprints(spark):
     assert got == {(a, b) for a in near for b in near if a < b and bits(a, b) <= 2}
 
 
+def test_links_do_not_pass_through_the_driver(spark, capsys):
+    rows = stored(spark.range(100).select(F.xxhash64("id").alias("fingerprint")))
+    simhash.link_fingerprints(rows).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = corpus(spark, [(5, "a b c d"), (2, "A b c d"), (2, "A b c d"), (None, "a b c d"), (None, "no id here"), (9, None), (8, "")])
     kept = simhash.keep_one_of_each_group(docs)
