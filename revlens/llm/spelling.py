@@ -79,8 +79,8 @@ def _keys(length: Column) -> Column:
     return F.array(*(key(i) for i in range(4)))
 
 
-def near_words(words: DataFrame) -> DataFrame:
-    """``word, near, near_n``: every word of ``word, n`` with each word that is one inserted, deleted or replaced letter away."""
+def near_pairs(words: DataFrame) -> DataFrame:
+    """``word, n, near, near_n``: the pairs of words of ``word, n`` that are one inserted, deleted or replaced letter apart, each once."""
     size = F.length("word")
     chunks = words.select("word", "n", F.explode(_keys(size)).alias("key"))
     grams = words.select(
@@ -88,7 +88,13 @@ def near_words(words: DataFrame) -> DataFrame:
     )
     longer = F.length("near") > F.length("word")
     one_edit = (longer | (F.col("word") < F.col("near"))) & (F.levenshtein("word", "near", 1) == 1)
-    pairs = stored(chunks.join(grams, "key").filter(one_edit).select("word", "n", "near", "near_n").distinct())
+    # the keys are many times what Spark expects from the stored words, so they must not be broadcast
+    return chunks.join(grams.hint("merge"), "key").filter(one_edit).select("word", "n", "near", "near_n").distinct()
+
+
+def near_words(words: DataFrame) -> DataFrame:
+    """``word, near, near_n``: every word of ``word, n`` with each of its near words."""
+    pairs = stored(near_pairs(words))
     back = pairs.select(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return pairs.select("word", "near", "near_n").unionByName(back)
 
@@ -101,7 +107,7 @@ def follow_forms(forms: DataFrame) -> DataFrame:
     links = stored(forms.select("word", F.col("form").alias("root")))
     while True:
         further = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        links = stored(links.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+        links = stored(links.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
         if links.filter("moved").isEmpty():
             return links.select("word", "root")
         links = links.select("word", "root")
@@ -119,13 +125,13 @@ def spelling_variants(docs: DataFrame, text_col: str = "text", min_chars: int =
     best = near_words(words).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
     )
-    found = words.join(best, "word", "left").withColumn("form_n", -F.col("best.less"))
+    found = words.join(best.hint("merge"), "word", "left").withColumn("form_n", -F.col("best.less"))
     has_form = F.col("form_n") >= FORM_RATIO * F.col("n")
     variants = stored(found.select(
         "word", F.when(has_form, F.col("best.near")).alias("form"), "n",
         F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(has_form, F.col("form_n")).alias("form_n"),
     ))
     roots = follow_forms(variants.filter("form IS NOT NULL"))
-    return variants.join(roots, "word", "left").select(
+    return variants.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

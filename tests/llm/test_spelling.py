@@ -4,7 +4,8 @@ import random
 import re
 from collections import Counter
 
-from revlens.llm.spelling import follow_forms, near_words, spelling_variants
+from revlens.llm.common import stored
+from revlens.llm.spelling import follow_forms, near_pairs, near_words, spelling_variants
 from tests.llm.corpus import LONG, corpus
 
 
@@ -62,3 +63,10 @@ def test_many_words_with_one_chunk(spark):
     rows = spark.createDataFrame([(w, 1) for w in words], "word string, n long")
     near = near_words(rows).groupBy("word").count().collect()
     assert len(near) == len(words) and {r["count"] for r in near} == {21}
+
+
+def test_near_words_do_not_pass_through_the_driver(spark, capsys):
+    words = stored(spark.createDataFrame([("letter", 9), ("leter", 3)], "word string, n long"))
+    near_pairs(words).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
