@@ -39,6 +39,8 @@ BLOCK_TOKENS = 1 << 21
 # Words whose ids a worker remembers, and as many older ones; those not met again are forgotten.
 REMEMBERED_WORDS = 150_000
 _TWO_BLANKS = re.compile(r"\s\s")
+# Byte-level models write each byte as a letter: printable ones as themselves, the others from U+0100 on.
+_BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 class Encoder:
@@ -78,8 +80,9 @@ class Encoder:
         return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def word_ids(self, word: str) -> bytes:
-        """Ids of a word of ASCII letters after a blank, which byte-level models write as one letter of their own."""
-        return self._packed([t.id for t in self._model.tokenize("\u0120" + word)])
+        """Ids of a word of Latin letters, with the blank before it if it has one."""
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return self._packed([t.id for t in self._model.tokenize(letters.replace(" ", "\u0120"))])
 
     def encode(self, text: str) -> bytes:
         if not text:
@@ -91,13 +94,17 @@ class Encoder:
         return b"".join(map(self._words.__getitem__, words))[self.width :]
 
 
+def _is_latin(word: str) -> bool:
+    return word.isalpha() and (word.isascii() or max(word) < "\u0250")
+
+
 class _Words(dict):
     """Ids of words as they stand after a blank, or at the start of a line with its break."""
 
     def __init__(self, encoder: Encoder):
         self._encoder = encoder
         self._older: dict[str, bytes] = {}
-        self._marks = {mark: encoder.ids(mark) for mark in ".,;:!?"}
+        self._marks = {mark: encoder.ids(mark) for mark in ".,;:!?\n"}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
@@ -107,8 +114,10 @@ class _Words(dict):
             found = self._older[word]
         elif word[-1:] in self._marks and word[-2:-1].isalpha():  # a mark after a letter is encoded by itself
             found = self[word[:-1]] + self._marks[word[-1]]
-        elif word.isascii() and word.isalpha():
-            found = self._encoder.word_ids(word)
+        elif _is_latin(word):
+            found = self._encoder.word_ids(" " + word)
+        elif word[:1] == "\n" and _is_latin(word[1:]):  # a line break before a letter is encoded by itself
+            found = self._marks["\n"] + self._encoder.word_ids(word[1:])
         else:
             found = self._encoder.ids(word if word[:1] == "\n" else " " + word)
         self[word] = found

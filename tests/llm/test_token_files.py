@@ -41,3 +41,14 @@ def test_files_hold_the_ids_of_whole_texts(spark, special_as_text):
 
 def test_no_documents(spark):
     assert token_files.token_index(corpus(spark, []), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).collect() == []
+
+
+def test_words_of_latin_letters_are_encoded_by_the_model_alone(monkeypatch):
+    with open(token_files.default_tokenizer_file(), encoding="utf-8") as f:
+        spec = f.read()
+    coder, library = token_files.Encoder(spec), Tokenizer.from_str(spec)
+    letters = [c for c in map(chr, range(0xAA, 0x250)) if c.isalpha()]
+    text = " ".join(["Élan", *letters, *(f"a{c}b, {c}{c}c\n{c}t" for c in letters), "été.\nÜber"])
+    want = library.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(coder, "ids", None)  # the slower way, for a word with its surroundings
+    assert np.frombuffer(coder.encode(text), f"<u{coder.width}").tolist() == want
